@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,16 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
     """
     order_cols = _cols(order)
     n = _partitions(df, partitions)
+    # The range bounds are sampled per exchange, and the count branch below
+    # would plan its own (column-pruned) exchange. Persisting the tagged rows
+    # makes both branches read the same partitions; a lost block is rebuilt
+    # through the same shuffle dependency, so positions stay consistent.
     tagged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_vp_mid", F.monotonically_increasing_id())
               .withColumn("_vp_part", F.shiftright("_vp_mid", _LOCAL_BITS))
-              .withColumn("_vp_local", F.col("_vp_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_vp_local", F.col("_vp_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     counts = tagged.groupBy("_vp_part").agg(F.count(F.lit(1)).alias("_vp_cnt"))
     # one row per range partition: a proven small table
     offsets = counts.select(
@@ -85,7 +91,7 @@ def first_n_per_key(df: DataFrame, key: str, order: Sequence[str | Column], n: i
     ``order`` must be a total order within a key.
     """
     order_cols = _cols(order)
-    salt_src = _cols([salt_col])[0] if salt_col is not None else F.xxhash64(*order_cols)
+    salt_src = _cols([salt_col])[0] if salt_col is not None else F.xxhash64(*[F.col(c) for c in df.columns])
     salted = df.withColumn("_vp_salt", F.pmod(salt_src, F.lit(salts)))
     w1 = Window.partitionBy(key, "_vp_salt").orderBy(*order_cols)
     stage1 = salted.withColumn("_vp_r", F.row_number().over(w1)).filter(F.col("_vp_r") <= n)
