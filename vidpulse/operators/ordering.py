@@ -101,19 +101,45 @@ def first_n_per_key(df: DataFrame, key: str, order: Sequence[str | Column], n: i
             .drop("_vp_salt", "_vp_r"))
 
 
+# Largest number of distinct values per group that the exact ``percentile``
+# aggregate may buffer in one task (its buffer maps each value to a count).
+PERCENTILE_BUFFER_LIMIT = 1_000_000
+
+
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+                    probs: Sequence[float], partitions: int | None = None,
+                    buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1), 0-based) per group.
 
-    ``long_df`` holds one value per row; nulls are skipped. Sorting is
-    distributed (range partitions), and only the two rows that bracket each
-    quantile are joined back, so no task buffers a whole group's values, unlike
-    the ``percentile`` aggregate. Returns ``groups + [p, n, value]`` where ``p``
-    is the probability.
+    ``long_df`` holds one value per row; nulls are skipped. Returns
+    ``groups + [p, n, value]`` where ``p`` is the probability.
+
+    The exact ``percentile`` aggregate buffers every distinct value of a group
+    in one task, so it is used only when a sketch of the distinct count per
+    group is well below ``buffer_limit``. Beyond it the values are sorted over
+    range partitions and only the two rows that bracket each quantile are
+    joined back, so no task holds a whole group.
     """
     groups = list(groups)
     vals = long_df.select(*groups, F.col(value).cast("double").alias("_vp_v")).filter(
         F.col("_vp_v").isNotNull())
+    sketch = vals.groupBy(*groups).agg(F.approx_count_distinct("_vp_v", 0.05).alias("_d")) \
+        .agg(F.max("_d")).first()[0]
+    if (sketch or 0) * 2 <= buffer_limit:
+        return _buffered_quantiles(vals, groups, probs)
+    return _sorted_quantiles(vals, groups, probs, partitions)
+
+
+def _buffered_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
+    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    agg = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
+                                    F.percentile("_vp_v", probs_arr).alias("_q"))
+    return agg.select(*groups, "n", F.explode(F.arrays_zip(probs_arr.alias("p"), F.col("_q").alias("value")))
+                      .alias("_z")).select(*groups, "_z.p", "n", "_z.value")
+
+
+def _sorted_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float],
+                      partitions: int | None) -> DataFrame:
     ranked = position_within(vals, groups, ["_vp_v"], "_vp_pos", partitions)
     sizes = ranked.select(*groups, "_vp_n").distinct() if groups else \
         ranked.select("_vp_n").distinct()
