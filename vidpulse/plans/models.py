@@ -248,10 +248,10 @@ def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 20) ->
             "label", F.col("approval_class").cast("double"))
 
     ovr = OneVsRest(classifier=GBTClassifier(maxIter=rounds, maxDepth=4, seed=42), featuresCol="features",
-                    labelCol="label", rawPredictionCol="raw")
+                    labelCol="label")
     model = ovr.fit(prep(train))
     scored = model.transform(prep(split_rows(data, "test")))
-    raw = vector_to_array("raw")
+    raw = vector_to_array("rawPrediction")
     k = 5
     padded = F.concat(raw, F.array_repeat(F.lit(float("-inf")), F.greatest(F.lit(k) - F.size(raw), F.lit(0))))
     mx = F.array_max(padded)
