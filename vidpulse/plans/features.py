@@ -18,11 +18,11 @@ from vidpulse.plans.sqlparts import (
     CURRENT_VIDEOS_CTE,
     META_CTE,
     MODEL_TABLE_CTE,
-    UPLOAD_EPOCH_SQL,
     VIDEO_FEATURES_CTE,
     trim_sql,
     with_ctes,
 )
+from vidpulse.plans.sqlparts import UPLOAD_EPOCH_SQL as _UPLOAD_EPOCH
 from vidpulse.sources.tables import load_table
 
 
@@ -170,7 +170,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 CALENDAR_FEATURES_SQL = with_ctes(CURRENT_VIDEOS_CTE) + f""",
-e AS (SELECT video_id, {UPLOAD_EPOCH_SQL.format(p=trim_sql('published_at'))} AS t FROM cur)
+e AS (SELECT video_id, {_UPLOAD_EPOCH.format(p=trim_sql('published_at'))} AS t FROM cur)
 SELECT video_id,
   CAST(hour(to_timestamp(t) AT TIME ZONE 'UTC') AS INTEGER) AS hour,
   CAST(isodow(to_timestamp(t) AT TIME ZONE 'UTC') - 1 AS INTEGER) AS weekday,
@@ -187,7 +187,7 @@ def video_age_days(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
 VIDEO_AGE_DAYS_SQL = with_ctes(CURRENT_VIDEOS_CTE) + f"""
 SELECT video_id,
   coalesce(CAST(trunc((epoch(TIMESTAMPTZ '2021-12-13 00:00:00+00')
-    - {UPLOAD_EPOCH_SQL.format(p=trim_sql('published_at'))}) / 86400) AS BIGINT), 0) AS age
+    - {_UPLOAD_EPOCH.format(p=trim_sql('published_at'))}) / 86400) AS BIGINT), 0) AS age
 FROM cur"""
 
 
@@ -261,3 +261,29 @@ DISLIKES_BY_GENRE_SQL = with_ctes(*_MODEL_CTES) + """
 SELECT genre_id, count(*) AS n, avg(log_dislikes) AS mean, quantile_cont(log_dislikes, 0.5) AS median,
        stddev_samp(log_dislikes) AS std, 100.0 * count(*) / (SELECT count(*) FROM model_rows) AS share_pct
 FROM model_rows GROUP BY genre_id"""
+
+
+def channel_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel of the feature table: videos, summed counters, mean
+    like/dislike score and the share of videos with comments. The aggregate
+    combines map-side, so a channel that owns many videos is not a hot task."""
+    f = build_video_features(spark, root)
+    return f.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("views"), F.sum("likes").alias("likes"),
+        F.sum("dislikes").alias("dislikes"), F.avg("like_dislike_score").alias("mean_score"),
+        (F.lit(100.0) * F.avg(1 - F.col("no_comments"))).alias("coverage_pct"))
+
+
+CHANNEL_ENGAGEMENT_SQL = with_ctes(CURRENT_VIDEOS_CTE, CLEAN_COMMENTS_CTE, VIDEO_FEATURES_CTE) + """
+SELECT channel_id, count(*) AS videos, sum(view_count) AS views, sum(likes) AS likes, sum(dislikes) AS dislikes,
+       avg(like_dislike_score) AS mean_score, 100.0 * avg(1 - no_comments) AS coverage_pct
+FROM vf GROUP BY channel_id"""
+
+
+def resume_video_features(spark: SparkSession, root: str, sink: str) -> DataFrame:
+    """Extend the feature table at ``sink`` with only the videos it lacks.
+    Rows already there are never rewritten; a re-run, or a run after a stop,
+    adds nothing twice. Returns the sink."""
+    from vidpulse.sources.shards import append_missing
+    append_missing(spark, build_video_features(spark, root), sink, "video_id")
+    return spark.read.parquet(sink)
