@@ -274,3 +274,14 @@ def evaluate_split_predictions(pred: DataFrame, actual: DataFrame) -> DataFrame:
     """Regression metrics of (video_id, split, predicted_log) against the target."""
     return regression_metrics(pred.join(actual.select("video_id", F.col(TARGET).alias("actual_log")), "video_id")
                               .withColumn("model", F.lit("model")), ["split"])
+
+
+def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
+    """Feed-forward ReLU network (64, 32) on imputed, standardised features,
+    trained data-parallel with early stopping on validation loss."""
+    from vidpulse.operators.neural import fit_mlp as train_mlp
+    s = with_chronological_split(spark, root)
+    std = PP.fit_standardizer(split_rows(s, "train"), LINEAR_FEATURES)
+    z = PP.standardized_exprs(std)
+    model, _ = train_mlp(split_rows(s, "train"), split_rows(s, "validation"), z, TARGET)
+    return model.predict(split_rows(s, "validation", "test"), ["video_id", "split"])
