@@ -285,3 +285,51 @@ def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
     z = PP.standardized_exprs(std)
     model, _ = train_mlp(split_rows(s, "train"), split_rows(s, "validation"), z, TARGET)
     return model.predict(split_rows(s, "validation", "test"), ["video_id", "split"])
+
+
+def shapley_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Shapley attributions of the baseline boosted model for every test
+    row; the per-row table is written beside the saved model and the mean
+    absolute attribution per feature is returned."""
+    from vidpulse.operators import explain as EX
+    s, train = _prepare_trees(spark, root)
+    model, imputer = TREES.fit_boosted(train, BOOSTED_FEATURES, TARGET)
+    path = run_dir(spark, "boosted_shapley")
+    model.write().overwrite().save(f"{path}/model")
+    paths = EX.leaf_paths(spark, f"{path}/model", model.treeWeights)
+    test = TREES.tree_inputs(split_rows(s, "test"), imputer, ["video_id"]).drop("features")
+    per_row, base = EX.attribute(test, "video_id", BOOSTED_FEATURES, paths)
+    per_row.withColumn("base", F.lit(base)).write.mode("overwrite").parquet(f"{path}/attributions")
+    return EX.mean_abs_attribution(spark.read.parquet(f"{path}/attributions"), BOOSTED_FEATURES)
+
+
+def oversample_rare_targets(spark: SparkSession, root: str, per_row: int = 1) -> DataFrame:
+    """Training rows of the chronological split plus synthetic rows for the
+    lowest and highest 10% of log dislikes."""
+    from vidpulse.operators.resample import oversample_rare
+    train = split_rows(with_chronological_split(spark, root), "train")
+    return oversample_rare(train, "video_id", LINEAR_FEATURES, TARGET, per_row=per_row)
+
+
+def cross_validate_boosted(spark: SparkSession, root: str, k: int = 5, parallelism: int = 5) -> DataFrame:
+    """Baseline boosted model trained on k-1 folds and scored on the held-out
+    fold, for each fold; rows -1 and -2 hold the mean and population std.
+    The fold fits are submitted concurrently so their small jobs overlap."""
+    from concurrent.futures import ThreadPoolExecutor
+    shared_dir(spark)
+    data = SP.assign_folds(rows(spark, root), k).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(fold: int) -> dict:
+        train = data.filter(F.col("fold") != fold)
+        model, imputer = TREES.fit_boosted(train, BOOSTED_FEATURES, TARGET)
+        scored = TREES.predict(model, imputer, data.filter(F.col("fold") == fold), ["video_id", TARGET])
+        r = scored.agg(F.count(F.lit(1)).alias("n"),
+                       F.avg((F.col(TARGET) - F.col("predicted_log")) ** 2).alias("mse")).first()
+        return {"fold": fold, "n": r["n"], "mse": r["mse"], "rmse": float(np.sqrt(r["mse"]))}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        folds = list(pool.map(one, range(k)))
+    mse, rmse = np.array([f["mse"] for f in folds]), np.array([f["rmse"] for f in folds])
+    folds += [{"fold": -1, "n": None, "mse": float(mse.mean()), "rmse": float(rmse.mean())},
+              {"fold": -2, "n": None, "mse": float(mse.std()), "rmse": float(rmse.std())}]
+    return _frame(spark, folds, "fold int, n bigint, mse double, rmse double")
