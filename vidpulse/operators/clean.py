@@ -59,16 +59,29 @@ def distinct_comments(comments: DataFrame) -> DataFrame:
     return comments.dropDuplicates(["cid", "fetched_at"])
 
 
-def clean_comments(comments: DataFrame, videos: DataFrame, valid_only: bool = True) -> DataFrame:
-    """Comments minus header rows and repeats, id trimmed, of known videos only."""
-    c = distinct_comments(drop_comment_headers(comments)).withColumn("video_id", trim_ws("video_id"))
+def clean_comments(comments: DataFrame, videos: DataFrame, valid_only: bool = True,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Comments minus header rows and repeats, id trimmed, of known videos only.
+
+    With ``columns`` only those (plus the identifying cid and fetched_at) are
+    kept, and repeats are removed by a plain distinct over them, which plans
+    as a hash aggregate; copies agree on every column, so it is the same set.
+    """
+    c = drop_comment_headers(comments)
+    if columns:
+        keep = list(dict.fromkeys(["video_id", "cid", "fetched_at", *columns]))
+        c = c.select(*keep).distinct()
+    else:
+        c = distinct_comments(c)
+    c = c.withColumn("video_id", trim_ws("video_id"))
     return c.join(known_video_ids(videos, valid_only), "video_id", "left_semi")
 
 
 def combine_comment_shards(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """The combined comment table: clean comments of any known (non-empty) id,
     without the identifying and text columns, tagged with their shard."""
-    c = clean_comments(comments, videos, valid_only=False)
+    c = clean_comments(comments, videos, valid_only=False,
+                       columns=["comment_index", "time", *COMMENT_SCORES, "shard"])
     return c.select("video_id", "comment_index", "time", *COMMENT_SCORES, "fetched_at",
                     F.col("shard").alias("source_file"))
 

@@ -73,7 +73,7 @@ def video_features(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per current video: counters, engagement ratios, score class and
     average sentiment of its clean comments."""
     base = current_videos(videos, ["video_id", "channel_id", "published_at", *COUNTERS, "collected_at"])
-    scores = sentiment_by_video(clean_comments(comments, videos))
+    scores = sentiment_by_video(clean_comments(comments, videos, columns=COMMENT_SCORES))
     return engagement_features(attach_sentiment(base, scores)).select(*VIDEO_FEATURE_COLUMNS)
 
 
