@@ -333,3 +333,38 @@ def cross_validate_boosted(spark: SparkSession, root: str, k: int = 5, paralleli
     folds += [{"fold": -1, "n": None, "mse": float(mse.mean()), "rmse": float(rmse.mean())},
               {"fold": -2, "n": None, "mse": float(mse.std()), "rmse": float(rmse.std())}]
     return _frame(spark, folds, "fold int, n bigint, mse double, rmse double")
+
+
+def fit_boosted_early_stop(spark: SparkSession, root: str, rate: float = 0.05, depth: int = 6,
+                           max_rounds: int = 1000, patience: int = 50) -> DataFrame:
+    """Boost at rate 0.05 until the validation RMSE has not improved for
+    ``patience`` rounds (at most ``max_rounds``); per-round train and
+    validation RMSE up to best + patience, and the model refitted at the best
+    round is saved.
+
+    MLlib has no patience rule, so the round budget doubles (200, 400, ...)
+    until the best round plus the patience fits inside it; per-round errors
+    come from ``evaluateEachIteration`` on the fitted ensemble.
+    """
+    shared_dir(spark)
+    data = SP.random_split(rows(spark, root), 0.25, 0.6, 42).persist(StorageLevel.MEMORY_AND_DISK)
+    train, val = split_rows(data, "train"), split_rows(data, "validation")
+    imputer = PP.fit_imputer(train, BOOSTED_FEATURES)
+    tr = TREES.tree_inputs(train, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    va = TREES.tree_inputs(val, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    budget = min(200, max_rounds)
+    while True:
+        model = TREES.gbt(rounds=budget, depth=depth, rate=rate, row_sampling=1.0, feature_sampling=1.0).fit(tr)
+        train_rmse = np.sqrt(np.maximum(model.evaluateEachIteration(tr, "squared"), 0.0))
+        val_rmse = np.sqrt(np.maximum(model.evaluateEachIteration(va, "squared"), 0.0))
+        best = int(np.argmin(val_rmse)) + 1
+        if best + patience <= budget or budget >= max_rounds:
+            break
+        budget = min(max_rounds, budget * 2)
+    last = min(max_rounds, best + patience, budget)
+    best = int(np.argmin(val_rmse[:last])) + 1
+    kept = TREES.gbt(rounds=best, depth=depth, rate=rate, row_sampling=1.0, feature_sampling=1.0).fit(tr)
+    kept.write().overwrite().save(f"{run_dir(spark, 'boosted_early_stop')}/model")
+    out = [{"round": i + 1, "train_rmse": float(train_rmse[i]), "val_rmse": float(val_rmse[i]),
+            "best": i + 1 == best} for i in range(last)]
+    return _frame(spark, out, "round int, train_rmse double, val_rmse double, best boolean")
