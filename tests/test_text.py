@@ -55,3 +55,26 @@ def test_language_detection_held_out(spark):
     assert same.filter(F.col("desc_lang") != F.col("d0")).count() == 0
     blank = spark.createDataFrame([(1, None), (2, "   "), (3, "")], "sample_id long, text string")
     assert all(r.desc_lang is None for r in TX.detect_language(blank, "sample_id", "text", prof).collect())
+
+
+class _FixedModel:
+    # a made-up model: logits from the presence of two marker words
+    def logits(self, texts):
+        import numpy as np
+        return np.array([[3.0 if "boo" in t else 0.0, 1.0, 3.0 if "yay" in t else 0.0] for t in texts])
+
+
+def _fixed_factory():
+    return _FixedModel()
+
+
+def test_classify_text_batches_and_blank(spark):
+    from vidpulse.operators.classify import classify_text
+    df = spark.createDataFrame([(1, "yay"), (2, "boo"), (3, "   "), (4, None), (5, "plain")], "k long, t string")
+    out = {r.k: r for r in classify_text(df, "t", _fixed_factory, ["neg", "neu", "pos"], batch_size=2).collect()}
+    assert "t" not in classify_text(df, "t", _fixed_factory, ["neg", "neu", "pos"]).columns
+    assert out[1].sentiment_pred == "pos" and out[2].sentiment_pred == "neg" and out[5].sentiment_pred == "neu"
+    assert out[3].sentiment_pred == "empty" and out[3].sentiment_pos is None and out[4].sentiment_pred == "empty"
+    r = out[1]
+    assert abs(r.sentiment_neg + r.sentiment_neu + r.sentiment_pos - 1) < 1e-12
+    assert r.sentiment_pred_score == max(r.sentiment_neg, r.sentiment_neu, r.sentiment_pos)

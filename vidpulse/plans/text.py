@@ -42,3 +42,16 @@ def english_model_table(spark: SparkSession, root: str) -> DataFrame:
     """Model-table rows of videos whose description is detected as English."""
     en = detect_description_language(spark, root).filter(F.col("desc_lang") == "en").select("video_id")
     return build_model_table(spark, root).join(en, "video_id", "left_semi")
+
+
+def classify_comment_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct comment classified negative, neutral or positive with
+    probabilities by a bag-of-words model whose weights are the lexicon's
+    word valences; blank text is labelled empty. The text column is dropped."""
+    from vidpulse.operators.classify import classify_text, lexicon_model_factory
+    lex = load_table(spark, root, "sentiment_lexicon").filter(F.col("kind") == "word")
+    # the lexicon is a fixed-size table: its words are the model's weights
+    valences = {r["token"]: r["valence"] for r in lex.select("token", "valence").collect()}
+    comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")))
+    return classify_text(comments.select("cid", "fetched_at", "video_id", "text"), "text",
+                         lexicon_model_factory(valences), ["negative", "neutral", "positive"])
