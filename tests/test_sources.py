@@ -50,3 +50,17 @@ def test_frame_operators(spark):
     bands = [r[0] for r in spark.createDataFrame([(0.0,), (100.0,), (100.5,), (10000.0,), (10001.0,)], "v double")
              .select(FR.size_band_right_closed(F.col("v"))).collect()]
     assert bands == [None, "0-100", "100-500", "5000-10000", ">10000"]
+
+
+def test_upsert_latest_is_order_free_and_idempotent(spark, tmp_path):
+    from vidpulse.sources.shards import upsert_latest
+    rows = [("a", 1, "x1"), ("a", 3, "x3"), ("b", 2, "y2"), ("a", 2, "x2"), ("c", 1, "z1")]
+    schema = "k string, ver int, val string"
+    one = str(tmp_path / "one")
+    upsert_latest(spark, spark.createDataFrame(rows, schema), one, "k", "ver")
+    many = str(tmp_path / "many")
+    for part in (rows[3:], rows[:2], rows[2:3], rows[:2]):
+        out = upsert_latest(spark, spark.createDataFrame(part, schema), many, "k", "ver")
+    got = sorted(map(tuple, out.select("k", "ver", "val").collect()))
+    assert got == sorted(map(tuple, spark.read.parquet(f"{one}/v000000").select("k", "ver", "val").collect()))
+    assert got == [("a", 3, "x3"), ("b", 2, "y2"), ("c", 1, "z1")]

@@ -368,3 +368,35 @@ def fit_boosted_early_stop(spark: SparkSession, root: str, rate: float = 0.05, d
     out = [{"round": i + 1, "train_rmse": float(train_rmse[i]), "val_rmse": float(val_rmse[i]),
             "best": i + 1 == best} for i in range(last)]
     return _frame(spark, out, "round int, train_rmse double, val_rmse double, best boolean")
+
+
+# The boosted search space: rounds, depth, learning rate, row and feature sampling.
+BOOSTED_SPACE = {"rounds": [100, 200, 300], "depth": [3, 4, 5, 6, 7, 8], "rate": [0.01, 0.05, 0.1, 0.2],
+                 "row_sampling": [0.6, 0.8, 1.0], "feature_sampling": [0.6, 0.8, 1.0]}
+
+
+def search_boosted_params(spark: SparkSession, root: str, n_iter: int = 20, seed: int = 42,
+                          parallelism: int = 8) -> DataFrame:
+    """Random search of boosted settings by five-fold cross-validation over
+    the training and validation rows of the chronological split; the best
+    setting is refitted on those rows and saved with its fills."""
+    from vidpulse.operators.bundle import save_bundle
+    from vidpulse.operators.tuning import cross_validated_search, sample_settings
+    shared_dir(spark)
+    s = with_chronological_split(spark, root)
+    pool = SP.assign_folds(split_rows(s, "train", "validation").drop("position", "split"), 5, seed)
+    imputer = PP.fit_imputer(split_rows(s, "train"), BOOSTED_FEATURES)
+    data = TREES.tree_inputs(pool, imputer, [TARGET, "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = sample_settings(BOOSTED_SPACE, n_iter, seed)
+
+    def to_params(st: dict) -> dict:
+        return {"maxIter": st["rounds"], "maxDepth": st["depth"], "stepSize": st["rate"],
+                "subsamplingRate": st["row_sampling"],
+                "featureSubsetStrategy": "all" if st["feature_sampling"] >= 1 else str(st["feature_sampling"])}
+
+    rows_out, best, model = cross_validated_search(data, TREES.gbt(), to_params, settings, TARGET, "fold",
+                                                   parallelism)
+    save_bundle(spark, run_dir(spark, "searched_boosted"), model, "gbt", imputer, BOOSTED_FEATURES,
+                {"setting": best})
+    return _frame(spark, rows_out, "setting int, rounds int, depth int, rate double, row_sampling double, "
+                                   "feature_sampling double, cv_rmse double, best boolean")

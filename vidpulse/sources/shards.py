@@ -3,7 +3,6 @@ appends and an idempotent latest-wins upsert."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +43,11 @@ def read_shards(spark: SparkSession, paths: Iterable[str], schema: T.StructType,
     columns null, values cast), then the groups are unioned by name. Every
     row is tagged with its file name.
     """
+    from vidpulse.sources import fs
     by_header: dict[str, list[str]] = {}
     for p in paths:
-        with open(p, encoding="utf-8-sig", errors="replace") as fh:
-            header = fh.readline().strip()
+        # only the first line of each shard is read on the driver
+        header = (fs.read_text(spark, p) or "").lstrip("\ufeff")
         by_header.setdefault(header, []).append(p)
     frames = []
     for files in by_header.values():
@@ -85,12 +85,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
 
 
 def _sink_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(n.endswith(".parquet") for n in os.listdir(path))
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    from vidpulse.sources import fs
+    return any(n.endswith(".parquet") for n in fs.list_names(spark, path))
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, sink: str, key: str) -> int:
@@ -127,20 +123,17 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table: str, key: str, v
     current version is named in ``_CURRENT`` so a stopped run never leaves a
     half-written table.
     """
-    pointer = os.path.join(table, "_CURRENT")
+    from vidpulse.sources import fs
+    pointer = f"{table}/_CURRENT"
+    current = fs.read_text(spark, pointer)
     merged = batch
-    if os.path.exists(pointer):
-        with open(pointer) as fh:
-            current = fh.read().strip()
-        merged = spark.read.parquet(os.path.join(table, current)).unionByName(batch)
+    if current:
+        merged = spark.read.parquet(f"{table}/{current}").unionByName(batch)
     cols = [c for c in merged.columns if c != key]
     latest = merged.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r")) \
         .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    n = len([d for d in os.listdir(table) if d.startswith("v")]) if os.path.isdir(table) else 0
+    n = len([d for d in fs.list_names(spark, table) if d.startswith("v")])
     name = f"v{n:06d}"
-    latest.write.mode("overwrite").parquet(os.path.join(table, name))
-    tmp = pointer + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write(name)
-    os.replace(tmp, pointer)
-    return spark.read.parquet(os.path.join(table, name))
+    latest.write.mode("overwrite").parquet(f"{table}/{name}")
+    fs.write_text_atomic(spark, pointer, name)
+    return spark.read.parquet(f"{table}/{name}")
