@@ -53,9 +53,13 @@ def drop_comment_headers(comments: DataFrame) -> DataFrame:
     return comments.filter(~F.col("video_id").eqNullSafe(F.lit("video_id")))
 
 
-def distinct_comments(comments: DataFrame) -> DataFrame:
-    """Exact repeats counted once. Rows equal in (cid, fetched_at) are copies, so
-    the shuffle is keyed on those two columns and Catalyst prunes the rest."""
+def distinct_comments(comments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Exact repeats counted once. Rows equal in (cid, fetched_at) are copies,
+    so with ``columns`` a plain distinct over them and the two keys (a hash
+    aggregate) gives the same rows; without, the shuffle is keyed on the two
+    columns and Catalyst prunes the rest."""
+    if columns:
+        return comments.select(*dict.fromkeys(["cid", "fetched_at", *columns])).distinct()
     return comments.dropDuplicates(["cid", "fetched_at"])
 
 

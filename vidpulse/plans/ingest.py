@@ -105,9 +105,9 @@ def first_snapshot_per_video(spark: SparkSession, root: str) -> DataFrame:
     collection order (collected_at, raw id, then the other columns; identical
     rows share a position)."""
     videos = load_table(spark, root, "videos")
-    rest = [c for c in clean.VIDEO_COLUMNS if c not in ("collected_at", "video_id")]
-    order = [F.col("collected_at"), F.col("video_id")] + [F.col(c).asc_nulls_first() for c in rest]
-    positioned = with_position(videos, order)
+    # rows equal in (collected_at, raw video_id) are copies, so these two
+    # columns order every distinct row; copies take the first copy's position
+    positioned = with_position(videos, ["collected_at", "video_id"])
     valid = positioned.withColumn("video_id", trim_ws("video_id")).filter(is_valid_id("video_id"))
     others = [c for c in clean.VIDEO_COLUMNS if c != "video_id"] + ["position"]
     first = valid.groupBy("video_id").agg(F.min_by(F.struct(*others), F.col("position")).alias("_r"))

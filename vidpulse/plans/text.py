@@ -13,7 +13,7 @@ from vidpulse.sources.tables import load_table
 
 def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon-rule sentiment of every distinct comment's text."""
-    comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")))
+    comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")), ["video_id", "text"])
     lex = load_table(spark, root, "sentiment_lexicon")
     scored = TX.score_sentiment(comments.select("cid", "fetched_at", "text"), ["cid", "fetched_at"], "text", lex)
     return comments.select("cid", "fetched_at", "video_id").join(scored, ["cid", "fetched_at"])
@@ -52,6 +52,6 @@ def classify_comment_text(spark: SparkSession, root: str) -> DataFrame:
     lex = load_table(spark, root, "sentiment_lexicon").filter(F.col("kind") == "word")
     # the lexicon is a fixed-size table: its words are the model's weights
     valences = {r["token"]: r["valence"] for r in lex.select("token", "valence").collect()}
-    comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")))
+    comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")), ["video_id", "text"])
     return classify_text(comments.select("cid", "fetched_at", "video_id", "text"), "text",
                          lexicon_model_factory(valences), ["negative", "neutral", "positive"])
