@@ -90,3 +90,27 @@ def test_rolling_std_against_numpy(spark):
     fill = float(np.mean(full))
     want = [fill] * 150 + full + [fill] * 149
     assert np.allclose(got.rolling_std.values, want, rtol=1e-9, atol=1e-12)
+
+
+def test_fold_modes(spark):
+    rows = spark.range(0, 103).select(F.format_string("v%04d", "id").alias("video_id"),
+                                      F.when(F.col("id") < 90, "a").otherwise("b").alias("c"))
+    cont = SP.assign_folds(rows, 5, mode="contiguous").orderBy("video_id").collect()
+    assert [r.fold for r in cont[:21]] == [0] * 21 and cont[-1].fold == 4
+    strat = SP.assign_folds(rows, 5, mode="stratified", stratum="c")
+    per = {(r.c, r.fold): r["count"] for r in strat.groupBy("c", "fold").count().collect()}
+    assert sorted(per[("a", f)] for f in range(5)) == [18] * 5
+    assert sorted(per.get(("b", f), 0) for f in range(5)) == [2, 2, 3, 3, 3]
+
+
+def test_quarantine_law_and_genre_dictionary(spark):
+    import os
+    from vidpulse.operators import clean
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    meta = spark.read.parquet(f"{root}/video_meta.parquet")
+    ok, bad = clean.quarantine_metadata(meta)
+    assert ok.count() + bad.count() == meta.count()
+    assert bad.filter(F.size("reasons") == 0).count() == 0
+    _, dictionary = clean.combine_metadata_shards(meta)
+    d = sorted((r.genre_id, r.genre) for r in dictionary.collect())
+    assert [g for _, g in d] == sorted(g for _, g in d) and [i for i, _ in d] == list(range(len(d)))

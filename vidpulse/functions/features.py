@@ -34,6 +34,16 @@ def log1p(c: str | Column) -> Column:
     return F.log1p(col_of(c).cast("double"))
 
 
+def log10_plus_one(c: str | Column) -> Column:
+    """log10(1 + x), the base-10 variant of the log features."""
+    return F.log10(col_of(c).cast("double") + 1)
+
+
+def expm1(c: str | Column) -> Column:
+    """Inverse of ``log1p``: back to the raw scale."""
+    return F.expm1(col_of(c).cast("double"))
+
+
 def dislike_percentage(likes: Column, dislikes: Column) -> Column:
     """100 * dislikes / (likes + dislikes); null without votes."""
     return safe_div(F.lit(100.0) * dislikes, likes + dislikes)

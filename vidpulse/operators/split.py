@@ -79,7 +79,23 @@ def stratified_split(rows: DataFrame, stratum: str, share: float = 0.2, seed: in
             .drop("_h", "_pos", "_vp_n"))
 
 
-def assign_folds(rows: DataFrame, k: int = 5, seed: int = 42, key: str = "video_id") -> DataFrame:
-    """Shuffled folds 0..k-1: folds below n mod k hold one row more."""
+def assign_folds(rows: DataFrame, k: int = 5, seed: int = 42, key: str = "video_id", mode: str = "shuffled",
+                 order: list[str] | None = None, stratum: str | None = None) -> DataFrame:
+    """Folds 0..k-1 of near-equal size.
+
+    ``shuffled``: seeded hash order, folds below n mod k hold one row more.
+    ``contiguous``: consecutive blocks of ``order`` (ceil(n / k) rows each,
+    the last ones smaller). ``stratified``: within each ``stratum`` the
+    seeded order is dealt round-robin, so every fold keeps the class shares.
+    """
+    if mode == "contiguous":
+        ranked = with_position(rows, [*(order or []), key], "_pos")
+        n = ranked.agg(F.count(F.lit(1))).scalar()
+        size = F.ceil(n / F.lit(float(k)))
+        return ranked.withColumn("fold", F.floor((F.col("_pos") - 1) / size).cast("int")).drop("_pos")
+    if mode == "stratified":
+        ranked = position_within(rows.withColumn("_h", seeded_key(seed, key)), [stratum], ["_h", key], "_pos")
+        return ranked.withColumn("fold", F.pmod(F.col("_pos") - 1, F.lit(k)).cast("int")) \
+            .drop("_h", "_pos", "_vp_n")
     ranked = with_position(rows.withColumn("_h", seeded_key(seed, key)), ["_h", key], "_pos")
     return ranked.withColumn("fold", F.pmod(F.col("_pos") - 1, F.lit(k)).cast("int")).drop("_h", "_pos")
