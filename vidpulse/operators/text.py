@@ -40,6 +40,15 @@ def _broadcast_checked(df: DataFrame, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
+def small_lexicon_rows(lexicon: DataFrame) -> int:
+    """Row count of a lexicon that is about to be collected or broadcast;
+    an error above ``BROADCAST_ROW_LIMIT``."""
+    n = lexicon.count()
+    if n > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"lexicon has {n} rows, more than the broadcast limit {BROADCAST_ROW_LIMIT}")
+    return n
+
+
 def _is_caps(raw: Column) -> Column:
     return (raw == F.upper(raw)) & raw.rlike(r"\p{Lu}")
 
@@ -60,6 +69,7 @@ def score_sentiment(df: DataFrame, keys: Sequence[str], text: str, lexicon: Data
     neu 1 with ``blank_neutral``.
     """
     keys = list(keys)
+    small_lexicon_rows(lexicon)
     boosters = {r["token"]: r["valence"] for r in
                 lexicon.filter(F.col("kind") == "booster").select("token", "valence").collect()}
     negations = [r["token"] for r in lexicon.filter(F.col("kind") == "negation").select("token").collect()]

@@ -50,7 +50,7 @@ def classify_comment_text(spark: SparkSession, root: str) -> DataFrame:
     word valences; blank text is labelled empty. The text column is dropped."""
     from vidpulse.operators.classify import classify_text, lexicon_model_factory
     lex = load_table(spark, root, "sentiment_lexicon").filter(F.col("kind") == "word")
-    # the lexicon is a fixed-size table: its words are the model's weights
+    TX.small_lexicon_rows(lex)  # its words become the model's weights on every task
     valences = {r["token"]: r["valence"] for r in lex.select("token", "valence").collect()}
     comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")), ["video_id", "text"])
     return classify_text(comments.select("cid", "fetched_at", "video_id", "text"), "text",
