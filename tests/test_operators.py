@@ -114,3 +114,16 @@ def test_quarantine_law_and_genre_dictionary(spark):
     _, dictionary = clean.combine_metadata_shards(meta)
     d = sorted((r.genre_id, r.genre) for r in dictionary.collect())
     assert [g for _, g in d] == sorted(g for _, g in d) and [i for i, _ in d] == list(range(len(d)))
+
+
+def test_chronological_cuts(spark):
+    rows = spark.range(0, 101).select(F.format_string("v%04d", "id").alias("video_id"),
+                                      F.format_string("2020-01-%02d 10:00:00", (F.col("id") % 28) + 1)
+                                      .alias("published_at"))
+    floor = {r.split: r["count"] for r in SP.chronological_split(rows).groupBy("split").count().collect()}
+    assert floor == {"train": 75, "validation": 10, "test": 16}
+    ceil = {r.split: r["count"] for r in
+            SP.chronological_split(rows, (0.70, 0.15), "ceil_holdout").groupBy("split").count().collect()}
+    assert ceil == {"train": 69, "validation": 16, "test": 16}
+    first = SP.chronological_split(rows).filter("position = 1").first()
+    assert first.published_at == "2020-01-01 10:00:00"

@@ -29,7 +29,7 @@ def chronological_split(rows: DataFrame, fractions: tuple[float, float] = (0.75,
         n_train = F.floor(n * fractions[0])
         n_val = F.floor(n * fractions[1])
     else:
-        n_val = F.ceil(n * fractions[1])
+        n_val = F.ceil(n * fractions[1] - 1e-9)
         n_test = F.ceil(n * (1 - fractions[0] - fractions[1]) - 1e-9)
         n_train = n - n_val - n_test
     pos = F.col("position")

@@ -400,3 +400,55 @@ def search_boosted_params(spark: SparkSession, root: str, n_iter: int = 20, seed
                 {"setting": best})
     return _frame(spark, rows_out, "setting int, rounds int, depth int, rate double, row_sampling double, "
                                    "feature_sampling double, cv_rmse double, best boolean")
+
+
+def train_final_model(spark: SparkSession, root: str, n_settings: int = 100, seed: int = 42,
+                      parallelism: int = 8) -> DataFrame:
+    """The whole training job. Time split 70/15/15 (validation and test
+    sizes rounded up); fills fitted on train; ``n_settings`` boosted settings
+    scored on the validation rows as one predefined fold (fits submitted
+    concurrently); the best refitted on train plus validation; metrics per
+    split, feature importances and tail metrics written beside the saved
+    bundle, whose reload is checked to predict identically."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from vidpulse.operators.bundle import load_bundle, save_bundle
+    from vidpulse.operators.evaluate import tail_metrics
+    from vidpulse.operators.tuning import sample_settings
+    shared_dir(spark)
+    s = SP.chronological_split(rows(spark, root), (0.70, 0.15), rounding="ceil_holdout") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    train, val = split_rows(s, "train"), split_rows(s, "validation")
+    imputer = PP.fit_imputer(train, BOOSTED_FEATURES)
+    tr = TREES.tree_inputs(train, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    va = TREES.tree_inputs(val, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = sample_settings(BOOSTED_SPACE, n_settings, seed)
+
+    def score(st: dict) -> float:
+        model = TREES.gbt(rounds=st["rounds"], depth=st["depth"], rate=st["rate"],
+                          row_sampling=st["row_sampling"], feature_sampling=st["feature_sampling"]).fit(tr)
+        out = model.transform(va)
+        return out.agg(F.avg((F.col(TARGET) - F.col("prediction")) ** 2)).first()[0]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        mses = list(pool.map(score, settings))
+    best = settings[min(range(len(mses)), key=lambda i: (mses[i], i))]
+    both = split_rows(s, "train", "validation")
+    model = TREES.gbt(rounds=best["rounds"], depth=best["depth"], rate=best["rate"],
+                      row_sampling=best["row_sampling"], feature_sampling=best["feature_sampling"]) \
+        .fit(TREES.tree_inputs(both, imputer, [TARGET]))
+    pred = TREES.predict(model, imputer, s, ["video_id", "split", TARGET]) \
+        .withColumnRenamed(TARGET, "actual_log").withColumn("model", F.lit("final"))
+    metrics = regression_metrics(pred, ["split"]).select("split", "n", "rmse_log", "mae_log", "r2_log")
+    path = run_dir(spark, "final_model")
+    save_bundle(spark, path, model, "gbt", imputer, BOOSTED_FEATURES,
+                {"setting": best, "metrics": [r.asDict() for r in metrics.collect()]})
+    _frame(spark, TREES.importances(model, BOOSTED_FEATURES), "feature string, importance double, share double") \
+        .write.mode("overwrite").parquet(f"{path}/importances")
+    tail_metrics(pred).write.mode("overwrite").parquet(f"{path}/tail_metrics")
+    reloaded = load_bundle(spark.newSession(), path).score(split_rows(s, "test"), ["video_id"])
+    check = TREES.predict(model, imputer, split_rows(s, "test"), ["video_id"]).join(
+        reloaded.withColumnRenamed("predicted_log", "_again"), "video_id")
+    if check.filter(F.col("predicted_log") != F.col("_again")).count():
+        raise RuntimeError("the reloaded final model does not reproduce its predictions")
+    return spark.createDataFrame(metrics.collect(), metrics.schema)
