@@ -141,16 +141,21 @@ def _letters_only(c: Column) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(t, r"^ +| +$", ""), F.lit(" "))
 
 
-def _grams(t: Column, n: int) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - n + 1, F.lit(1))),
-                       lambda i: F.substring(t, i, n))
+def _grams(chars: Column, n: int) -> Column:
+    """Character n-grams from a column holding the text split into characters
+    (``split(text, '')``, computed once per row). Grams are joined from
+    neighbouring array slots: cutting them with ``substring`` would rescan the
+    UTF-8 text from its start for every gram."""
+    count = F.greatest(F.size(chars) - n + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), count),
+                       lambda i: F.concat(*[F.coalesce(F.try_element_at(chars, i + k), F.lit("")) for k in range(n)]))
 
 
 def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "lang", n: int = 3) -> DataFrame:
     """Per (gram, lang): log-probability gain over an unseen gram, with
     add-one smoothing; plus the unseen-gram log-probability per language."""
-    t = _letters_only(F.col(text))
-    grams = samples.select(F.col(label).alias("lang"), F.explode(_grams(t, n)).alias("gram")).filter(
+    chars = samples.select(F.col(label).alias("lang"), F.split(_letters_only(F.col(text)), "").alias("_c"))
+    grams = chars.select("lang", F.explode(_grams(F.col("_c"), n)).alias("gram")).filter(
         F.length(F.trim("gram")) > 0)
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("lang").agg(F.sum("c").alias("total"))
@@ -172,7 +177,8 @@ def detect_language(df: DataFrame, key: str, text: str, profiles: DataFrame, n:
     rows = df.select(key, blank.alias("_blank"), t.alias("_t"))
     rows = rows.withColumn("_ng", F.when(F.length(F.trim("_t")) > 0, F.greatest(F.length("_t") - n + 1, F.lit(0)))
                            .otherwise(0))
-    exploded = rows.filter(~F.col("_blank")).select(key, F.explode(_grams(F.col("_t"), n)).alias("gram"))
+    chars = rows.filter(~F.col("_blank")).select(key, F.split(F.col("_t"), "").alias("_c"))
+    exploded = chars.select(key, F.explode(_grams(F.col("_c"), n)).alias("gram"))
     gains = exploded.join(table, "gram").groupBy(key).pivot("lang", sorted(langs)).agg(F.sum("gain"))
     scored = rows.join(gains, key, "left")
     best = F.greatest(*[F.struct((F.coalesce(F.col(f"`{lang}`"), F.lit(0.0)) + F.col("_ng") * unseen).alias("s"),
