@@ -68,3 +68,14 @@ def test_describe_small_and_constant(spark):
     assert d["c"].skewness is None and d["c"].kurtosis is None and d["c"].std == 0.0
     shares = P.class_shares(df.withColumn("k", F.col("a") > 3), "k").collect()
     assert sum(r.pct for r in shares) == 100.0
+
+
+def test_grouped_histogram(spark):
+    rng = np.random.default_rng(8)
+    rows = [("a", float(v)) for v in rng.exponential(size=200)] + [("b", float(v)) for v in rng.exponential(size=50)]
+    df = spark.createDataFrame(rows + [("b", None)], "g string, x double")
+    got = P.grouped_histogram(df, "x", ["g"], 8, log=True).toPandas()
+    for g in ("a", "b"):
+        vals = np.log1p([v for k, v in rows if k == g])
+        counts, _ = np.histogram(vals, bins=8)
+        assert np.array_equal(got[got.g == g].sort_values("bin")["count"].values, counts)

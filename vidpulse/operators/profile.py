@@ -202,3 +202,21 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return wide.select("__rows", F.explode(F.array(*parts)).alias("s")).select(
         "s.column", "s.dtype", "s.null_count",
         (F.lit(100.0) * F.col("s.null_count") / F.col("__rows")).alias("null_pct"))
+
+
+def grouped_histogram(df: DataFrame, col: str, by: Sequence[str], bins: int = 50, log: bool = False) -> DataFrame:
+    """Equal-width histogram per group, of raw or log1p values, each group
+    with its own bounds and every bin listed: (groups..., bin, lower, upper, count)."""
+    by = list(by)
+    x = F.log1p(F.col(col).cast("double")) if log else F.col(col).cast("double")
+    vals = df.select(*by, x.alias("_x")).filter(F.col("_x").isNotNull())
+    bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")) \
+        .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    b = F.when(F.col("_w") == 0, F.lit(1)).otherwise(
+        F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(bins))).cast("int")
+    counts = vals.join(bounds, by).select(*by, b.alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = bounds.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (grid.join(counts, [*by, "bin"], "left")
+            .select(*by, "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
+                    (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))

@@ -294,3 +294,23 @@ def resume_video_features(spark: SparkSession, root: str, sink: str) -> DataFram
     from vidpulse.sources.shards import append_missing
     append_missing(spark, build_video_features(spark, root), sink, "video_id")
     return spark.read.parquet(sink)
+
+
+def genre_dislike_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
+    """Per genre id, an equal-width histogram of log dislikes over the model
+    rows (each genre with its own bounds; the last bin closed), for grouped
+    plots beside the per-genre summary."""
+    from vidpulse.operators.profile import grouped_histogram
+    return grouped_histogram(model_rows(spark, root), "log_dislikes", ["genre_id"], bins)
+
+
+GENRE_DISLIKE_HISTOGRAM_SQL = with_ctes(*_MODEL_CTES) + """,
+b AS (SELECT genre_id, min(log_dislikes) AS lo, (max(log_dislikes) - min(log_dislikes)) / 20 AS w
+      FROM model_rows WHERE log_dislikes IS NOT NULL GROUP BY genre_id),
+x AS (SELECT m.genre_id, CAST(CASE WHEN w = 0 THEN 1 ELSE least(floor((log_dislikes - lo) / w) + 1, 20) END
+             AS INTEGER) AS bin
+      FROM model_rows m JOIN b USING (genre_id) WHERE log_dislikes IS NOT NULL),
+c AS (SELECT genre_id, bin, count(*) AS n FROM x GROUP BY genre_id, bin),
+g AS (SELECT genre_id, lo, w, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM b)
+SELECT g.genre_id, g.bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper, coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON c.genre_id = g.genre_id AND c.bin = g.bin"""
