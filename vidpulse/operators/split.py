@@ -26,8 +26,9 @@ def chronological_split(rows: DataFrame, fractions: tuple[float, float] = (0.75,
     ranked = with_position(ordered, [F.col("_t").asc_nulls_last(), F.col("video_id")], "position")
     n = ranked.agg(F.count(F.lit(1))).scalar()
     if rounding == "floor":
-        n_train = F.floor(n * fractions[0])
-        n_val = F.floor(n * fractions[1])
+        # the small offset keeps an exact product such as 0.1 * 1340 from flooring one short
+        n_train = F.floor(n * fractions[0] + 1e-9)
+        n_val = F.floor(n * fractions[1] + 1e-9)
     else:
         n_val = F.ceil(n * fractions[1] - 1e-9)
         n_test = F.ceil(n * (1 - fractions[0] - fractions[1]) - 1e-9)

@@ -144,3 +144,18 @@ VIDEO_ROW_RANGE_SQL = with_ctes(CURRENT_VIDEOS_CTE) + """
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY collected_at, video_id) AS position, video_id, collected_at
   FROM cur) WHERE position BETWEEN 101 AND 200"""
+
+
+_TRIM_GENRE = trim_sql("replace(replace(replace(replace(replace(" + trim_sql("genre")
+                       + ", '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&')")
+QUARANTINE_METADATA_ROWS_SQL = f"""
+WITH m AS (SELECT *, {_TRIM_GENRE} AS g, {trim_sql('duration')} AS d FROM video_meta),
+q AS (
+  SELECT video_id, source_file, row_index, fetched_at, list_filter([
+    CASE WHEN coalesce(regexp_full_match({trim_sql('video_id')}, '[A-Za-z0-9_-]{{11}}'), false) THEN NULL
+         ELSE 'no_valid_id' END,
+    CASE WHEN coalesce(regexp_full_match(d, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       AND isfinite(TRY_CAST(d AS DOUBLE)), false) THEN NULL ELSE 'missing_duration' END,
+    CASE WHEN g IS NULL OR g IN ('', 'nan', 'None') THEN 'missing_genre' END], lambda x: x IS NOT NULL) AS reasons
+  FROM m)
+SELECT * FROM q WHERE len(reasons) > 0"""

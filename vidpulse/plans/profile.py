@@ -178,3 +178,15 @@ SELECT skew_raw, skew_log, CASE WHEN abs(skew_log) < abs(skew_raw) THEN 'log' EL
 def target_normality_test(spark: SparkSession, root: str) -> DataFrame:
     """D'Agostino-Pearson omnibus normality test of log dislikes."""
     return P.normality_test(_counters(spark, root), "log_dislikes")
+
+
+def _missing_profile_sql() -> str:
+    from vidpulse.sources.tables import SCHEMAS
+    parts = [f"SELECT '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS dtype, "
+             f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
+             f"100.0 * count(*) FILTER (WHERE {f.name} IS NULL) / count(*) AS null_pct FROM videos"
+             for f in SCHEMAS["videos"].fields]
+    return "\nUNION ALL ".join(parts)
+
+
+MISSING_VALUE_PROFILE_SQL = _missing_profile_sql()

@@ -11,6 +11,7 @@ from vidpulse.operators import preprocess as PP
 from vidpulse.operators import selection as SEL
 from vidpulse.operators.clean import combine_metadata_shards
 from vidpulse.operators.ordering import exact_quantiles_wide
+from vidpulse.plans.splits import CHRONOLOGICAL_ROWS_SQL
 from vidpulse.plans.training import CANDIDATES, LINEAR_FEATURES, TARGET, rows, split_rows, \
     with_chronological_split
 from vidpulse.sources.tables import load_table
@@ -130,3 +131,69 @@ def first_component_ranking(df: DataFrame, features: list[str], top: int = 10) -
     load = sorted(zip(features, np.abs(vecs[:, 0])), key=lambda t: (-t[1], t[0]))
     return [f for f, _ in load[:top]]
 
+
+
+def _imputer_sql() -> str:
+    parts = []
+    for f in LINEAR_FEATURES:
+        if "log" in f:
+            parts.append(f"SELECT '{f}' AS feature, 'constant' AS strategy, 0.0 AS fill")
+        else:
+            parts.append(f"SELECT '{f}', 'median', quantile_cont({f}, 0.5) FROM s WHERE split = 'train'")
+    return CHRONOLOGICAL_ROWS_SQL + "\n" + "\nUNION ALL ".join(parts)
+
+
+FIT_IMPUTER_SQL = _imputer_sql()
+
+
+def _scaler_sql() -> str:
+    fills = ",\n".join(
+        f"coalesce({f}::DOUBLE, {'0.0' if 'log' in f else f'(SELECT quantile_cont({f}, 0.5) FROM s WHERE split = {chr(39)}train{chr(39)})'}) AS {f}"
+        for f in LINEAR_FEATURES)
+    parts = [f"SELECT '{f}' AS feature, avg({f}) AS mean, "
+             f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS scale FROM filled"
+             for f in LINEAR_FEATURES]
+    return (CHRONOLOGICAL_ROWS_SQL + f",\nfilled AS (SELECT {fills} FROM s WHERE split = 'train')\n"
+            + "\nUNION ALL ".join(parts))
+
+
+FIT_SCALER_SQL = _scaler_sql()
+
+ONE_HOT_GENRES_SQL = CHRONOLOGICAL_ROWS_SQL + """,
+k AS (SELECT count(*) AS k FROM gdict)
+SELECT video_id, genre_id,
+  list_transform(range(k), lambda i: CAST(CASE WHEN genre_id = i THEN 1 ELSE 0 END AS INTEGER)) AS indicators
+FROM model_rows, k"""
+
+
+def _pair_stats(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"count(*) FILTER (WHERE {both}) AS n, covar_pop({a}, {b}) FILTER (WHERE {both}) AS c, "
+            f"var_pop({a}) FILTER (WHERE {both}) AS va, var_pop({b}) FILTER (WHERE {both}) AS vb")
+
+
+def _k_best_sql(k: int = 20) -> str:
+    parts = [f"SELECT '{f}' AS feature, {_pair_stats(f + '::DOUBLE', TARGET)} FROM model_rows" for f in CANDIDATES]
+    return (CHRONOLOGICAL_ROWS_SQL + ",\nst AS (" + "\nUNION ALL ".join(parts) + """),
+r AS (SELECT feature, n, CASE WHEN n >= 3 AND va > 0 AND vb > 0 THEN c / sqrt(va * vb) END AS r FROM st),
+f AS (SELECT feature, r * r / (1 - r * r) * (n - 2) AS f_score FROM r WHERE r IS NOT NULL)
+SELECT feature, f_score, CAST(row_number() OVER (ORDER BY f_score DESC, feature) AS INTEGER) AS rank
+FROM f QUALIFY rank <= """ + str(k))
+
+
+SELECT_K_BEST_SQL = _k_best_sql()
+
+
+def _correlation_sql() -> str:
+    cols = CANDIDATES + [TARGET]
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            parts.append(f"SELECT '{a}' AS a, '{b}' AS b, {_pair_stats(a + '::DOUBLE', b + '::DOUBLE')} FROM model_rows")
+    return (CHRONOLOGICAL_ROWS_SQL + ",\nst AS (" + "\nUNION ALL ".join(parts) + """),
+r AS (SELECT a, b, n, CASE WHEN n >= 2 AND va > 0 AND vb > 0 THEN greatest(-1.0, least(1.0, c / sqrt(va * vb))) END
+      AS r FROM st)
+SELECT a, b, n, r FROM r UNION ALL SELECT b, a, n, r FROM r WHERE a <> b""")
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()

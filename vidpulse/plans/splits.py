@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.operators import split as SP
 from vidpulse.plans.features import approval_classes
+from vidpulse.plans.sqlparts import (
+    CLEAN_COMMENTS_CTE,
+    CURRENT_VIDEOS_CTE,
+    META_CTE,
+    MODEL_TABLE_CTE,
+    VIDEO_FEATURES_CTE,
+    trim_sql,
+    with_ctes,
+)
+from vidpulse.plans.sqlparts import UPLOAD_EPOCH_SQL as _UPLOAD_EPOCH
 from vidpulse.plans.training import rows
 
 
@@ -28,3 +38,19 @@ def stratified_split(spark: SparkSession, root: str, seed: int = 42) -> DataFram
 def assign_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five shuffled folds of near-equal size."""
     return SP.assign_folds(rows(spark, root), k, seed).select("video_id", "fold")
+
+
+_MODEL_SQL = with_ctes(CURRENT_VIDEOS_CTE, CLEAN_COMMENTS_CTE, VIDEO_FEATURES_CTE, META_CTE, MODEL_TABLE_CTE)
+_ORDERED = f""",
+o AS (SELECT *, row_number() OVER (ORDER BY {_UPLOAD_EPOCH.format(p=trim_sql('published_at'))} NULLS LAST,
+                                   video_id) AS position,
+             count(*) OVER () AS n FROM model_rows),
+s AS (SELECT *, CASE WHEN position <= floor(0.75 * n) THEN 'train'
+                     WHEN position <= floor(0.75 * n) + floor(0.10 * n) THEN 'validation' ELSE 'test' END AS split
+      FROM o)"""
+
+# The chronological split of the model rows, reused by the fitted-step checks.
+CHRONOLOGICAL_ROWS_SQL = _MODEL_SQL + _ORDERED
+
+CHRONOLOGICAL_SPLIT_SQL = CHRONOLOGICAL_ROWS_SQL + """
+SELECT video_id, position, split FROM s"""
