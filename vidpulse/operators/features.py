@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions import features as FX
 from vidpulse.functions.times import DEFAULT_AS_OF, age_days, epoch_of_iso, upload_epoch
+from vidpulse.functions.ids import trim_ws
 from vidpulse.operators.clean import (
     COMMENT_SCORES,
-    clean_comments,
     combine_metadata_shards,
     current_videos,
+    distinct_comments,
+    drop_comment_headers,
 )
 
 COUNTERS = ["view_count", "likes", "dislikes", "comment_count"]
@@ -73,14 +75,17 @@ def video_features(videos: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per current video: counters, engagement ratios, score class and
     average sentiment of its clean comments."""
     base = current_videos(videos, ["video_id", "channel_id", "published_at", *COUNTERS, "collected_at"])
-    scores = sentiment_by_video(clean_comments(comments, videos, columns=COMMENT_SCORES))
+    # Aggregate first, then join: the left join from the current videos keeps
+    # only comments of valid known ids, so no join over the comment rows is needed
+    # and a video holding a tenth of all comments reaches the join as one row.
+    deduped = distinct_comments(drop_comment_headers(comments), ["video_id", *COMMENT_SCORES])
+    scores = sentiment_by_video(deduped.withColumn("video_id", trim_ws("video_id")))
     return engagement_features(attach_sentiment(base, scores)).select(*VIDEO_FEATURE_COLUMNS)
 
 
 def merge_metadata(features: DataFrame, meta_rows: DataFrame, keep_order_cols: bool = False) -> DataFrame:
     """Inner join of the feature table with combined metadata rows on the
     trimmed id. A video with two metadata rows yields two rows."""
-    from vidpulse.functions.ids import trim_ws
     right_cols = ["video_id", "duration", "genre_id"] + (["source_file", "row_index"] if keep_order_cols else [])
     right = meta_rows.withColumn("video_id", trim_ws("video_id")).select(*right_cols)
     out = features.join(right, "video_id", "inner")
