@@ -81,6 +81,20 @@ def clean_comments(comments: DataFrame, videos: DataFrame, valid_only: bool = Tr
     return c.join(known_video_ids(videos, valid_only), "video_id", "left_semi")
 
 
+def deduped_comments(comments: DataFrame, columns: list[str]) -> DataFrame:
+    """Comments without header rows or repeats, id trimmed, of any id. Jobs
+    reduce these per video first and keep known videos afterwards with
+    ``keep_known``, so the id filter joins one row per video, not every
+    comment of a hot video."""
+    c = distinct_comments(drop_comment_headers(comments), ["video_id", *columns])
+    return c.withColumn("video_id", trim_ws("video_id"))
+
+
+def keep_known(df: DataFrame, videos: DataFrame, valid_only: bool = True) -> DataFrame:
+    """Rows whose video_id is a (valid) trimmed id of the video table."""
+    return df.join(known_video_ids(videos, valid_only), "video_id", "left_semi")
+
+
 def combine_comment_shards(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """The combined comment table: clean comments of any known (non-empty) id,
     without the identifying and text columns, tagged with their shard."""
