@@ -190,3 +190,27 @@ def _missing_profile_sql() -> str:
 
 
 MISSING_VALUE_PROFILE_SQL = _missing_profile_sql()
+
+
+TARGET_NORMALITY_TEST_SQL = with_ctes(_COUNTERS_CTE) + """,
+x AS (SELECT log_dislikes AS v FROM cv WHERE log_dislikes IS NOT NULL),
+mu AS (SELECT count(*) AS n, avg(v) AS mean FROM x),
+mo AS (SELECT n, avg(pow(v - mean, 2)) AS m2, avg(pow(v - mean, 3)) AS m3, avg(pow(v - mean, 4)) AS m4
+       FROM x, mu GROUP BY n),
+a AS (SELECT n::DOUBLE AS n, m3 / pow(m2, 1.5) AS b1, m4 / pow(m2, 2) AS b2 FROM mo),
+s1 AS (SELECT *, b1 * sqrt((n + 1) * (n + 3) / (6 * (n - 2))) AS y,
+       3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) AS beta2 FROM a),
+s2 AS (SELECT *, -1 + sqrt(2 * (beta2 - 1)) AS w2 FROM s1),
+s3 AS (SELECT *, 1 / sqrt(0.5 * ln(w2)) AS delta, sqrt(2 / (w2 - 1)) AS alpha FROM s2),
+z1 AS (SELECT *, delta * ln(y / alpha + sqrt(pow(y / alpha, 2) + 1)) AS skewness_z,
+       (b2 - 3 * (n - 1) / (n + 1)) / sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))) AS xk,
+       6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))) AS sb1
+       FROM s3),
+z2 AS (SELECT *, 6 + 8 / sb1 * (2 / sb1 + sqrt(1 + 4 / (sb1 * sb1))) AS aa FROM z1),
+z3 AS (SELECT *, (1 - 2 / aa) / (1 + xk * sqrt(2 / (aa - 4))) AS ratio FROM z2),
+z4 AS (SELECT *, ((1 - 2 / (9 * aa)) - sign(ratio) * pow(abs(ratio), 1.0 / 3)) / sqrt(2 / (9 * aa)) AS kurtosis_z
+       FROM z3)
+SELECT CAST(n AS BIGINT) AS n, skewness_z, kurtosis_z, skewness_z * skewness_z + kurtosis_z * kurtosis_z AS k2,
+  exp(-(skewness_z * skewness_z + kurtosis_z * kurtosis_z) / 2) AS p_value,
+  exp(-(skewness_z * skewness_z + kurtosis_z * kurtosis_z) / 2) > 0.05 AS normal
+FROM z4"""
