@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.features import size_band
 from vidpulse.functions.stats import norm_ppf
-from vidpulse.operators.ordering import exact_quantiles, first_n_per_key, position_within, with_position
+from vidpulse.operators.ordering import exact_quantiles, first_n_per_key, position_within
 from vidpulse.operators.profile import describe
 
 

@@ -7,7 +7,6 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,21 +260,6 @@ def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 20) ->
     return scored.select("video_id", F.col("prediction").cast("int").alias("predicted_class"), probs.alias("probs"))
 
 
-def load_tree_model(path: str):
-    for cls in (GBTRegressionModel, RandomForestRegressionModel):
-        try:
-            return cls.load(path)
-        except Exception:
-            continue
-    raise ValueError(f"no tree model at {path}")
-
-
-def evaluate_split_predictions(pred: DataFrame, actual: DataFrame) -> DataFrame:
-    """Regression metrics of (video_id, split, predicted_log) against the target."""
-    return regression_metrics(pred.join(actual.select("video_id", F.col(TARGET).alias("actual_log")), "video_id")
-                              .withColumn("model", F.lit("model")), ["split"])
-
-
 def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Feed-forward ReLU network (64, 32) on imputed, standardised features,
     trained data-parallel with early stopping on validation loss."""
