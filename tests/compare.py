@@ -41,7 +41,7 @@ def _norm(v):
         return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "tzinfo") and hasattr(v, "year") and getattr(v, "tzinfo", None) is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
-    if hasattr(v, "year") and hasattr(v, "hour"):
+    if hasattr(v, "year"):
         return pd.Timestamp(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)

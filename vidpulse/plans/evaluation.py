@@ -236,3 +236,24 @@ g AS (SELECT a::INTEGER AS actual_class, p::INTEGER AS predicted_class FROM rang
 SELECT g.actual_class, g.predicted_class, count(t.video_id) AS count
 FROM g LEFT JOIN t ON t.actual_class = g.actual_class AND t.predicted_class = g.predicted_class
 GROUP BY g.actual_class, g.predicted_class"""
+
+
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved model and UTC week (Monday start) of the scoring time: rows,
+    log-scale RMSE and MAE and the mean residual, to watch a model degrade.
+    Weeks come from epoch days, so the session time zone does not matter."""
+    p = load_table(spark, root, "predictions").select("model", "actual_log", "predicted_log", "scored_at")
+    day = F.floor(F.unix_seconds("scored_at") / 86400)
+    week = F.date_from_unix_date((F.floor((day + 3) / 7) * 7 - 3).cast("int"))
+    err = F.col("actual_log") - F.col("predicted_log")
+    return p.groupBy("model", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse_log"),
+        F.avg(F.abs(err)).alias("mae_log"), F.avg(err).alias("mean_residual"))
+
+
+PREDICTION_DRIFT_SQL = """
+WITH w AS (SELECT model, actual_log - predicted_log AS e,
+             DATE '1970-01-01' + CAST(floor((floor(epoch(scored_at) / 86400) + 3) / 7) * 7 - 3 AS INTEGER) AS week
+           FROM predictions)
+SELECT model, week, count(*) AS n, sqrt(avg(e * e)) AS rmse_log, avg(abs(e)) AS mae_log, avg(e) AS mean_residual
+FROM w GROUP BY model, week"""
