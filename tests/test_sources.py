@@ -53,7 +53,7 @@ def test_frame_operators(spark):
 
 
 def test_upsert_latest_is_order_free_and_idempotent(spark, tmp_path):
-    from vidpulse.sources.shards import upsert_latest
+    from vidpulse.sources.shards import read_latest, upsert_latest
     rows = [("a", 1, "x1"), ("a", 3, "x3"), ("b", 2, "y2"), ("a", 2, "x2"), ("c", 1, "z1")]
     schema = "k string, ver int, val string"
     one = str(tmp_path / "one")
@@ -62,5 +62,6 @@ def test_upsert_latest_is_order_free_and_idempotent(spark, tmp_path):
     for part in (rows[3:], rows[:2], rows[2:3], rows[:2]):
         out = upsert_latest(spark, spark.createDataFrame(part, schema), many, "k", "ver")
     got = sorted(map(tuple, out.select("k", "ver", "val").collect()))
-    assert got == sorted(map(tuple, spark.read.parquet(f"{one}/v000000").select("k", "ver", "val").collect()))
+    assert got == sorted(map(tuple, read_latest(spark, one).select("k", "ver", "val").collect()))
+    assert sorted(map(tuple, read_latest(spark, many).select("k", "ver", "val").collect())) == got
     assert got == [("a", 3, "x3"), ("b", 2, "y2"), ("c", 1, "z1")]

@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     result = job(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -60,7 +60,7 @@ def write_video_features(spark: SparkSession, root: str, out_path: str,
     """Build the feature table (optionally for a row range), write it as
     Parquet to ``out_path`` and print a summary of the written table."""
     from vidpulse.plans.profile import summarize_features
-    video_features_in_range(spark, root, start, end).write.mode("overwrite").parquet(out_path)
+    video_features_in_range(spark, root, start, end).write.mode("errorifexists").parquet(out_path)
     written = spark.read.parquet(out_path)
     summary = summarize_features(written)
     print(summary.first().asDict())
@@ -93,7 +93,7 @@ def build_model_table(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 def write_model_table(spark: SparkSession, root: str, out_path: str,
                       as_of: str = DEFAULT_AS_OF) -> None:
-    build_model_table(spark, root, as_of).write.mode("overwrite").parquet(out_path)
+    build_model_table(spark, root, as_of).write.mode("errorifexists").parquet(out_path)
 
 
 _MODEL_CTES = (CURRENT_VIDEOS_CTE, CLEAN_COMMENTS_CTE, VIDEO_FEATURES_CTE, META_CTE, MODEL_TABLE_CTE)

@@ -65,9 +65,9 @@ def write_combined_metadata(spark: SparkSession, root: str, out_dir: str) -> Non
     if out_dir.rstrip("/").startswith(root.rstrip("/")):
         raise ValueError("write combined metadata outside the input folder")
     rows, dictionary = clean.combine_metadata_shards(load_table(spark, root, "video_meta"))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/combined_metadata")
-    dictionary.write.mode("overwrite").parquet(f"{out_dir}/genre_dictionary")
-    dictionary.coalesce(1).write.mode("overwrite").option("header", True).csv(
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/combined_metadata")
+    dictionary.write.mode("errorifexists").parquet(f"{out_dir}/genre_dictionary")
+    dictionary.coalesce(1).write.mode("errorifexists").option("header", True).csv(
         f"{out_dir}/genre_dictionary_csv")
 
 
@@ -95,8 +95,8 @@ def quarantine_metadata_rows(spark: SparkSession, root: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write clean and quarantined metadata rows; return rows per reason."""
     clean_rows, quarantined = clean.quarantine_metadata(load_table(spark, root, "video_meta"))
-    clean_rows.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean_rows.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+    quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return clean.reason_counts(spark.read.parquet(f"{out_dir}/quarantine"))
 
 

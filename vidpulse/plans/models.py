@@ -161,7 +161,7 @@ def fit_selected_ridge(spark: SparkSession, root: str, k: int = 20, alpha: float
     chain = {"kind": "selected_ridge", "layout": layout, "standardizer": std, "selected": chosen,
              "coefficients": [float(c) for c in w[:-1]], "intercept": float(w[-1]), "alpha": alpha}
     import json
-    spark.createDataFrame([(json.dumps(chain),)], "model string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(json.dumps(chain),)], "model string").coalesce(1).write.mode("errorifexists") \
         .text(run_dir(spark, "selected_ridge"))
     return split_rows(s, "validation", "test").select("video_id", "split", pred.alias("predicted_log"))
 
@@ -183,9 +183,9 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     its impurity importances are saved."""
     s, model, imputer = fit_forest_model(spark, root)
     path = run_dir(spark, "forest")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     _frame(spark, TREES.importances(model, LINEAR_FEATURES), "feature string, importance double, share double") \
-        .write.mode("overwrite").parquet(f"{path}/importances")
+        .write.mode("errorifexists").parquet(f"{path}/importances")
     return TREES.predict(model, imputer, split_rows(s, "validation", "test"), ["video_id", "split"])
 
 
@@ -195,7 +195,7 @@ def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
     s, train = _prepare_trees(spark, root)
     model, imputer = TREES.fit_boosted(train, BOOSTED_FEATURES, TARGET)
     path = run_dir(spark, "boosted")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     return TREES.predict(model, imputer, split_rows(s, "validation", "test"), ["video_id", "split"])
 
 
@@ -279,11 +279,11 @@ def shapley_importance(spark: SparkSession, root: str) -> DataFrame:
     s, train = _prepare_trees(spark, root)
     model, imputer = TREES.fit_boosted(train, BOOSTED_FEATURES, TARGET)
     path = run_dir(spark, "boosted_shapley")
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     paths = EX.leaf_paths(spark, f"{path}/model", model.treeWeights)
     test = TREES.tree_inputs(split_rows(s, "test"), imputer, ["video_id"]).drop("features")
     per_row, base = EX.attribute(test, "video_id", BOOSTED_FEATURES, paths)
-    per_row.withColumn("base", F.lit(base)).write.mode("overwrite").parquet(f"{path}/attributions")
+    per_row.withColumn("base", F.lit(base)).write.mode("errorifexists").parquet(f"{path}/attributions")
     return EX.mean_abs_attribution(spark.read.parquet(f"{path}/attributions"), BOOSTED_FEATURES)
 
 
@@ -348,7 +348,7 @@ def fit_boosted_early_stop(spark: SparkSession, root: str, rate: float = 0.05, d
     last = min(max_rounds, best + patience, budget)
     best = int(np.argmin(val_rmse[:last])) + 1
     kept = TREES.gbt(rounds=best, depth=depth, rate=rate, row_sampling=1.0, feature_sampling=1.0).fit(tr)
-    kept.write().overwrite().save(f"{run_dir(spark, 'boosted_early_stop')}/model")
+    kept.write().save(f"{run_dir(spark, 'boosted_early_stop')}/model")
     out = [{"round": i + 1, "train_rmse": float(train_rmse[i]), "val_rmse": float(val_rmse[i]),
             "best": i + 1 == best} for i in range(last)]
     return _frame(spark, out, "round int, train_rmse double, val_rmse double, best boolean")
@@ -428,8 +428,8 @@ def train_final_model(spark: SparkSession, root: str, n_settings: int = 100, see
     save_bundle(spark, path, model, "gbt", imputer, BOOSTED_FEATURES,
                 {"setting": best, "metrics": [r.asDict() for r in metrics.collect()]})
     _frame(spark, TREES.importances(model, BOOSTED_FEATURES), "feature string, importance double, share double") \
-        .write.mode("overwrite").parquet(f"{path}/importances")
-    tail_metrics(pred).write.mode("overwrite").parquet(f"{path}/tail_metrics")
+        .write.mode("errorifexists").parquet(f"{path}/importances")
+    tail_metrics(pred).write.mode("errorifexists").parquet(f"{path}/tail_metrics")
     reloaded = load_bundle(spark.newSession(), path).score(split_rows(s, "test"), ["video_id"])
     check = TREES.predict(model, imputer, split_rows(s, "test"), ["video_id"]).join(
         reloaded.withColumnRenamed("predicted_log", "_again"), "video_id")

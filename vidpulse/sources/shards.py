@@ -3,6 +3,7 @@ appends and an idempotent latest-wins upsert."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,11 @@ def drop_header_rows(df: DataFrame, key: str) -> DataFrame:
     return df.filter(~F.col(key).eqNullSafe(F.lit(key)))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet",
                 columns: Sequence[str] | None = None) -> None:
-    """Write in a chosen column order as Parquet, CSV (with header) or JSON."""
+    """Write in a chosen column order as Parquet, CSV (with header) or JSON.
+    By default an existing output is an error rather than replaced; pass
+    ``mode='append'`` to add to it."""
     out = df.select(*columns) if columns else df
     writer = out.write.mode(mode)
     if fmt == "csv":
@@ -103,14 +106,14 @@ def append_missing(spark: SparkSession, rows: DataFrame, sink: str, key: str) ->
         pending = rows.join(done, key, "left_anti")
     else:
         pending = rows
-    staging = f"{sink.rstrip('/')}_staging"
-    pending.write.mode("overwrite").parquet(staging)
+    from vidpulse.sources import fs
+    staging = f"{sink.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    pending.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     count = staged.count()
-    if count:
-        staged.write.mode("append").parquet(sink)
-    elif not _sink_exists(spark, sink):
+    if count or not _sink_exists(spark, sink):
         staged.write.mode("append").parquet(sink)
+    fs.delete_own(spark, staging)  # made above in this run
     return count
 
 
@@ -119,21 +122,26 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table: str, key: str, v
     with the greatest ``version`` wins; an equal version changes nothing.
 
     Applying rows in any order, in several batches, or again gives the same
-    table. The merged result is written to a new version folder and the
-    current version is named in ``_CURRENT`` so a stopped run never leaves a
-    half-written table.
+    table. Each merge writes a new version folder and then a new marker file
+    naming it; readers take the latest marker, so a stopped run never leaves a
+    half-written table and no earlier file is replaced.
     """
     from vidpulse.sources import fs
-    pointer = f"{table}/_CURRENT"
-    current = fs.read_text(spark, pointer)
+    current = fs.latest_marker(spark, table, "_current.")
     merged = batch
     if current:
         merged = spark.read.parquet(f"{table}/{current}").unionByName(batch)
     cols = [c for c in merged.columns if c != key]
     latest = merged.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_r")) \
         .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    n = len([d for d in fs.list_names(spark, table) if d.startswith("v")])
-    name = f"v{n:06d}"
-    latest.write.mode("overwrite").parquet(f"{table}/{name}")
-    fs.write_text_atomic(spark, pointer, name)
+    n = len([d for d in fs.list_names(spark, table) if d.startswith("_current.")])
+    name = f"v{n:09d}-{uuid.uuid4().hex[:8]}"
+    latest.write.mode("errorifexists").parquet(f"{table}/{name}")
+    fs.write_new_text(spark, f"{table}/_current.{n:09d}", name)
     return spark.read.parquet(f"{table}/{name}")
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table maintained by ``upsert_latest``."""
+    from vidpulse.sources import fs
+    return spark.read.parquet(f"{table}/{fs.latest_marker(spark, table, '_current.')}")
