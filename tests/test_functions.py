@@ -18,6 +18,7 @@ def _one(spark, values, expr, typ="string"):
 
 
 def test_extract_video_id(spark):
+    # made-up links and ids in every accepted form, plus malformed ones
     links = [
         "https://www.vidhub.example/watch?v=AbCdEfGhIj_",
         "https://m.vidhub.example/watch?feature=share&v=McGqyPoEtBw&t=89s",
