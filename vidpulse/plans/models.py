@@ -59,7 +59,7 @@ def fit_linear(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares coefficients of the log target on standardised features,
     with intercept; the model with its imputer and scaler is saved."""
     model = fit_linear_model(with_chronological_split(spark, root))
-    model.save(spark, run_dir(spark, "linear_model"))
+    model.save(spark, f"{run_dir(spark, 'linear_model')}/model")
     return _frame(spark, _coefficient_rows(model), "feature string, coefficient double, abs_share double")
 
 
@@ -87,7 +87,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     session and score the test rows with both."""
     s = with_chronological_split(spark, root)
     model = fit_linear_model(s)
-    path = run_dir(spark, "linear_model")
+    path = f"{run_dir(spark, 'linear_model')}/model"
     model.save(spark, path)
     other = spark.newSession()
     loaded = LIN.LinearModel.load(other, path)
@@ -162,7 +162,7 @@ def fit_selected_ridge(spark: SparkSession, root: str, k: int = 20, alpha: float
              "coefficients": [float(c) for c in w[:-1]], "intercept": float(w[-1]), "alpha": alpha}
     import json
     spark.createDataFrame([(json.dumps(chain),)], "model string").coalesce(1).write.mode("errorifexists") \
-        .text(run_dir(spark, "selected_ridge"))
+        .text(f"{run_dir(spark, 'selected_ridge')}/chain")
     return split_rows(s, "validation", "test").select("video_id", "split", pred.alias("predicted_log"))
 
 
