@@ -16,3 +16,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialise this package's functions and classes by value in Python
+    tasks (``mapInPandas`` bodies and the helpers they call), so executors do
+    not need the package installed or on their path."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
+
+
+_ship_code_with_tasks()
