@@ -15,8 +15,8 @@ def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon-rule sentiment of every distinct comment's text."""
     comments = distinct_comments(drop_comment_headers(load_table(spark, root, "comments")), ["video_id", "text"])
     lex = load_table(spark, root, "sentiment_lexicon")
-    scored = TX.score_sentiment(comments.select("cid", "fetched_at", "text"), ["cid", "fetched_at"], "text", lex)
-    return comments.select("cid", "fetched_at", "video_id").join(scored, ["cid", "fetched_at"])
+    # (cid, fetched_at) identifies a row, so video_id rides along as a key instead of a join back
+    return TX.score_sentiment(comments, ["cid", "fetched_at", "video_id"], "text", lex)
 
 
 def score_description_sentiment(spark: SparkSession, root: str) -> DataFrame:
