@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse.llm.fingerprint_links import near_duplicates
 from vidpulse.llm.packing import pack_sequences
 from vidpulse.llm.piece_encoding import encode_and_decode
+from vidpulse.llm.quality_rules import judge_quality
 from vidpulse.llm.sharding import deal_into_shards
 from vidpulse.llm.token_counts import count_tokens
 from vidpulse.llm.words import tokenizer_file
@@ -56,3 +58,15 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     dealt = deal_into_shards(_table(spark, tables, "documents"), 16)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    judged = judge_quality(_table(spark, tables, "documents").select("doc_id", "text"), _table(spark, tables, "labels"))
+    return judged.select("doc_id", "quality_counts.*", "base_failed", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The fingerprint of every document and its group of near-duplicates."""
+    found = near_duplicates(_table(spark, tables, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
