@@ -2,29 +2,56 @@
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from vidpulse.llm.words import WordTable, text_blocks
 
 K1, B = 1.2, 0.75  # the usual constants of BM25
+#: Terms in more than this share of the documents are stop words: they say little
+#: about likeness and have the longest lists.
+TELLING = 0.1
 
 
 class DroppedSpaceTable(WordTable):
-    """Packed ids of each word, for tokenizers that drop white space."""
+    """Packed ids of each word, for tokenizers that drop white space and case."""
 
     def load(self):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         return Tokenizer.from_str(self.model.decode())
 
     def values_of(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def ids(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, ``end_id`` after each, and the length of
+        each text. Texts are cut at spaces, and before a comma or full stop
+        between a letter and a space, where this kind of tokenizer cuts anyway."""
+        column = pc.replace_substring(pc.ascii_lower(pa.array(texts, pa.large_string())), "\n", " ")
+        column = pc.replace_substring_regex(column, "([a-z])([.,]) ", r"\1 \2 ")
+        words = pc.split_pattern(column, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.add([distinct])
+        packed = list(map(self.get, distinct))
+        known = np.frombuffer(b"".join(packed) + np.array([end_id], np.uint32).tobytes(), np.uint32)
+        size = np.array([len(x) // 4 for x in packed] + [1])
+        ends = words.offsets.to_numpy()[1:] - words.offsets.to_numpy()[0]
+        codes = np.insert(coded.indices.to_numpy(), ends, len(distinct))
+        own = size[codes]
+        upto = np.cumsum(own)
+        lengths = np.diff(upto[ends + np.arange(len(ends))], prepend=0)
+        return known[np.repeat((np.cumsum(size) - size)[codes] - upto + own, own) + np.arange(upto[-1])], lengths
 
 
 class LexicalIndex:
@@ -37,12 +64,11 @@ class LexicalIndex:
         terms, self.docs = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
         _, self.starts, shared = np.unique(terms, return_index=True, return_counts=True)
         self.ends = self.starts + shared
-        # terms of half the documents or more say nothing about likeness
-        idf = np.maximum(np.log((n - shared + 0.5) / (shared + 0.5)), 0)
+        idf = np.log(1 + (n - shared + 0.5) / (shared + 0.5))
         size = lengths[self.docs] / max(1.0, lengths.mean())
         self.weights = np.repeat(idf, shared) * times * (K1 + 1) / (times + K1 * (1 - B + B * size))
         number = np.repeat(np.arange(len(shared)), shared)
-        useful = np.repeat((idf > 0) & (shared > 1), shared)
+        useful = np.repeat((shared > 1) & (shared <= max(2, n * TELLING)), shared)
         by_doc = np.argsort(self.docs[useful], kind="stable")
         self.terms = number[useful][by_doc]
         self.bounds = np.searchsorted(self.docs[useful][by_doc], np.arange(n + 1))
@@ -104,11 +130,10 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     document ends with ``end_id``, so a null or empty text is a piece of one token.
     The tokenizer must drop white space and never join words across a space.
     """
-    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer)
+    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=900_000)
 
-    def pack(keys: list, packed: list[bytes], first_sequence: int) -> tuple[pa.RecordBatch, int]:
-        lengths = np.array([len(x) // 4 for x in packed])
-        order = retrieval_order(np.frombuffer(b"".join(packed), np.uint32), lengths, window)
+    def pack(keys: list, all_ids: np.ndarray, lengths: np.ndarray, first_sequence: int) -> tuple[pa.RecordBatch, int]:
+        order = retrieval_order(all_ids, lengths, window)
         ends = np.cumsum(lengths[order])
         begins = ends - lengths[order]
         cuts = sequence_starts(int(ends[-1]), window)
@@ -117,7 +142,8 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
         place = np.searchsorted(begins, at, side="right") - 1
         sequence = np.searchsorted(cuts, at, side="right") - 1
         start, doc = at - begins[place], order[place]
-        ids = [packed[d][4 * s:4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
+        begin = (np.cumsum(lengths) - lengths)[doc] + start
+        ids = [all_ids[b:b + n].tobytes() for b, n in zip(begin.tolist(), length.tolist())]
         columns = [pa.array([keys[d] for d in doc.tolist()]), pa.array(start), pa.array(length),
                    pa.array(ids, pa.binary()), pa.array(lengths[doc]), pa.array(sequence + first_sequence),
                    pa.array(at - cuts[sequence])]
@@ -126,20 +152,17 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = shared(), np.array([end_id], np.uint32).tobytes()
-        sequence = TaskContext.get().partitionId() << 40
-        held_keys, packed, held = [], [], 0
-        for keys, texts in text_blocks(batches):
-            words = [t.replace("\n", " ").split(" ") for t in texts]
-            table.add(words)
-            own = [b"".join([table[w] for w in x]) + end for x in words]
-            held_keys, packed, held = held_keys + keys, packed + own, held + sum(map(len, own)) // 4
-            if held >= block_tokens:
-                rows, sequence = pack(held_keys, packed, sequence)
+        table, sequence = shared(), TaskContext.get().partitionId() << 40
+        held, tokens = [], 0
+        for keys, texts in chain(text_blocks(batches, 3 * block_tokens), [([], [])]):
+            if keys:
+                held.append((keys, *table.ids(texts, end_id)))
+                tokens += len(held[-1][1])
+            if held and (tokens >= block_tokens or not keys):
+                keys, ids, lengths = zip(*held)
+                rows, sequence = pack(list(chain(*keys)), np.concatenate(ids), np.concatenate(lengths), sequence)
                 yield rows
-                held_keys, packed, held = [], [], 0
-        if held_keys:
-            yield pack(held_keys, packed, sequence)[0]
+                held, tokens = [], 0
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(

@@ -27,16 +27,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def text_blocks(batches: Iterator) -> Iterator[tuple[list, list[str]]]:
+def text_blocks(batches: Iterator, characters: int = BLOCK_CHARACTERS) -> Iterator[tuple[list, list[str]]]:
     """Keys and texts (null: empty) of Arrow batches with these two columns, in
-    blocks of about BLOCK_CHARACTERS; a longer text is a block by itself."""
+    blocks of about so many ``characters``; a longer text is a block by itself."""
     keys, texts, held = [], [], 0
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             keys.append(key)
             texts.append(text or "")
             held += len(texts[-1])
-            if held >= BLOCK_CHARACTERS:
+            if held >= characters:
                 yield keys, texts
                 keys, texts, held = [], [], 0
     if keys:
@@ -56,7 +56,8 @@ class WordTable(dict):
         self.model, self.limit, self.tokenizer = model, limit, None
 
     @classmethod
-    def shared(cls, spark: SparkSession, model: bytes, known: dict | None = None) -> Callable[[], WordTable]:
+    def shared(cls, spark: SparkSession, model: bytes, known: dict | None = None,
+               limit: int = 500_000) -> Callable[[], WordTable]:
         """A function that gives a task the table of its worker. The broadcast
         copy lives as long as the worker, so later tasks find earlier words."""
         held = spark.sparkContext.broadcast({"model": model, "known": known})
@@ -64,7 +65,7 @@ class WordTable(dict):
         def table() -> WordTable:
             own = held.value
             if "table" not in own:
-                own["table"] = cls(own["model"], own["known"])
+                own["table"] = cls(own["model"], own["known"], limit)
             return own["table"]
 
         return table
@@ -73,7 +74,7 @@ class WordTable(dict):
         """Make sure that every word of ``texts`` can be looked up."""
         while len(self) > self.limit:
             self.popitem()
-        missing = list(set().union(*texts) - self.keys())
+        missing = [w for w in set().union(*texts) if w not in self]
         if missing:
             if self.tokenizer is None:
                 self.tokenizer = self.load()
