@@ -14,8 +14,10 @@ from vidpulse.llm.fingerprint_links import near_duplicates
 from vidpulse.llm.packing import pack_sequences
 from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.quality_rules import judge_quality
+from vidpulse.llm.repeated_spans import remove_repeats
 from vidpulse.llm.sharding import deal_into_shards
 from vidpulse.llm.token_counts import count_tokens
+from vidpulse.llm.vector_search import nearest_vectors
 from vidpulse.llm.words import tokenizer_file
 
 PIECE_MODEL, WORD_MODEL = "piece_bpe_32k.model", "word_bpe_49k.json"
@@ -70,3 +72,16 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The fingerprint of every document and its group of near-duplicates."""
     found = near_duplicates(_table(spark, tables, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 nearest vectors by cosine of every fiftieth embedding."""
+    vectors = _table(spark, tables, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def remove_repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that came earlier."""
+    found = remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), 100)
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
