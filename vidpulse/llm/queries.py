@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.llm.fingerprint_links import near_duplicates
 from vidpulse.llm.packing import pack_sequences
+from vidpulse.llm.personal_data import PATTERNS, find_personal_data, record
 from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.quality_rules import judge_quality
 from vidpulse.llm.repeated_spans import remove_repeats
@@ -85,3 +86,15 @@ def remove_repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
     found = remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), 100)
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
                         F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def find_personal_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(_table(spark, tables, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    everything = F.array_sort(F.transform(F.concat("personal.checked", "personal.added"), lambda s: record(
+        start=s["start"], order=F.array_position(F.array(*map(F.lit, PATTERNS)), s["kind"]), end=s["end"], kind=s["kind"])))
+    kinds = F.transform("personal.checked", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("personal.checked")), 256).alias("base_sha256"),
+                        listed(everything).alias("spans"))
