@@ -18,6 +18,7 @@ from vidpulse.llm.quality_rules import judge_quality
 from vidpulse.llm.repeated_spans import remove_repeats
 from vidpulse.llm.sharding import deal_into_shards
 from vidpulse.llm.token_counts import count_tokens
+from vidpulse.llm.toxicity import score_toxicity
 from vidpulse.llm.vector_search import nearest_vectors
 from vidpulse.llm.words import tokenizer_file
 
@@ -98,3 +99,11 @@ def find_personal_spans(spark: SparkSession, tables: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("personal.checked")), 256).alias("base_sha256"),
                         listed(everything).alias("spans"))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document. A fifth of the documents, by the checksum of
+    their id, is held out: their labels are never learned."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.storage import written
@@ -190,3 +190,12 @@ def remove_repeats(docs: DataFrame, window: int = 100, key: str = "doc_id", text
     joined = docs.join(spans, F.col(key).cast("bigint") == F.col("spans.key"), "left")
     cut = F.arrow_udf(_cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return joined.withColumn(result, cut(text, "spans.starts", "spans.ends")).drop("spans")
+
+
+def readable(kept: str) -> Column:
+    """Kept bytes as text, without characters of which only a part is left."""
+
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([(v or b"").decode(errors="ignore") for v in values.to_pylist()], pa.string())
+
+    return F.arrow_udf(decode, "string")(kept)
