@@ -115,10 +115,11 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096,
-                   block_tokens: int = 2_000_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+                   block_tokens: int = 1_000_000, known_words: int = 400_000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack the token ids of all documents into sequences of ``window`` tokens.
 
-    Each task cuts its rows into blocks of about ``block_tokens`` tokens and
+    A worker remembers the ids of ``known_words`` words, at about 250 bytes each. Each
+    task cuts its rows into blocks of about ``block_tokens`` tokens and
     builds one shard of a BM25 index per block. The document that opens a window
     is the seed; its best unused neighbours follow until the window is full, and
     a document that doesn't fit goes on in the next window. Every sequence is
@@ -130,7 +131,7 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     document ends with ``end_id``, so a null or empty text is a piece of one token.
     The tokenizer must drop white space and never join words across a space.
     """
-    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=900_000)
+    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=known_words)
 
     def pack(keys: list, all_ids: np.ndarray, lengths: np.ndarray, first_sequence: int) -> tuple[pa.RecordBatch, int]:
         order = retrieval_order(all_ids, lengths, window)

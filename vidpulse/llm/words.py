@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 MARKED_WORD = re.compile(" +[^ ]*")
 SPACE_MARKER = "▁"
 #: Characters of text that a task handles at once.
-BLOCK_CHARACTERS = 2_000_000
+BLOCK_CHARACTERS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
