@@ -115,7 +115,7 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096,
-                   block_tokens: int = 1_000_000, known_words: int = 400_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+                   block_tokens: int = 500_000, known_words: int = 150_000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack the token ids of all documents into sequences of ``window`` tokens.
 
     A worker remembers the ids of ``known_words`` words, at about 250 bytes each. Each
@@ -164,6 +164,7 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
                 rows, sequence = pack(list(chain(*keys)), np.concatenate(ids), np.concatenate(lengths), sequence)
                 yield rows
                 held, tokens = [], 0
+                pa.default_memory_pool().release_unused()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
