@@ -183,4 +183,4 @@ def detect_language(df: DataFrame, key: str, text: str, profiles: DataFrame, n:
     scored = rows.join(gains, key, "left")
     best = F.greatest(*[F.struct((F.coalesce(F.col(f"`{lang}`"), F.lit(0.0)) + F.col("_ng") * unseen).alias("s"),
                                  F.lit(lang).alias("lang")) for lang, unseen in sorted(langs.items())])
-    return scored.select(key, F.when(~F.col("_blank") & (F.col("_ng") > 0), best["lang"]).alias("desc_lang"))
+    return scored.select(key, F.when(~F.col("_blank"), best["lang"]).alias("desc_lang"))

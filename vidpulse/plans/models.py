@@ -218,9 +218,8 @@ def consensus_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
     corr = SEL.target_correlations(df, CANDIDATES, TARGET)
     by_r = [c["feature"] for c in sorted((c for c in corr if c["abs_r"] is not None),
                                          key=lambda c: (-c["abs_r"], c["feature"]))][:15]
-    train = split_rows(with_chronological_split(spark, root), "train")
-    model, _ = TREES.fit_forest(train, CANDIDATES, TARGET)
-    imp = sorted(TREES.importances(model, CANDIDATES), key=lambda d: (-d["importance"], d["feature"]))
+    _, model, _ = fit_forest_model(spark, root)
+    imp = sorted(TREES.importances(model, LINEAR_FEATURES), key=lambda d: (-d["importance"], d["feature"]))
     by_forest = [d["feature"] for d in imp][:15]
     by_pc1 = first_component_ranking(df, CANDIDATES, 10)
     res = SEL.consensus_ranking([(by_r, 1.0), (by_forest, 1.2), (by_pc1, 0.8)])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,8 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     directory = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if directory:
-        if directory.startswith("file:"):
-            directory = directory[len("file:"):]
         return directory
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
@@ -60,8 +57,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder, unique to one run of a job."""
-    path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder under the shared folder, unique to one run of a job."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
