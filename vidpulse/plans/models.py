@@ -15,6 +15,7 @@ from vidpulse.operators import preprocess as PP
 from vidpulse.operators import selection as SEL
 from vidpulse.operators import split as SP
 from vidpulse.operators import trees as TREES
+from vidpulse.operators.bundle import load_bundle, save_bundle
 from vidpulse.operators.evaluate import regression_metrics
 from vidpulse.operators.ordering import seeded_key, with_position
 from vidpulse.plans.features import approval_classes
@@ -45,7 +46,10 @@ def fit_linear_model(split_df: DataFrame, features=LINEAR_FEATURES, alpha: float
     z = PP.standardized_exprs(std)
     g, b, _, _ = LIN.gram(train, z, F.col(TARGET))[None]
     w = LIN.solve(g, b, alpha)
-    return LIN.LinearModel(features, std, w[:-1], w[-1])
+    model = LIN.LinearModel(features, std, w[:-1], w[-1])
+    scored = split_df.select("split", F.col(TARGET).alias("actual_log"), model.predict_expr().alias("predicted_log"))
+    model.metrics = {"splits": [r.asDict() for r in regression_metrics(scored, ["split"]).collect()]}
+    return model
 
 
 def _coefficient_rows(model: LIN.LinearModel) -> list[dict]:
@@ -172,6 +176,17 @@ def _prepare_trees(spark: SparkSession, root: str):
     return s, split_rows(s, "train").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _save_and_score(spark: SparkSession, name: str, model, kind: str, imputer: list[dict], features: list[str],
+                    s: DataFrame) -> tuple[str, DataFrame]:
+    """Save a tree ensemble with its fills, feature order and metrics per split;
+    returns its folder and the predictions for validation and test rows."""
+    scored = TREES.predict(model, imputer, s, ["video_id", "split", TARGET])
+    metrics = regression_metrics(scored.withColumnRenamed(TARGET, "actual_log"), ["split"])
+    path = run_dir(spark, name)
+    save_bundle(spark, path, model, kind, imputer, features, {"splits": [r.asDict() for r in metrics.collect()]})
+    return path, split_rows(scored, "validation", "test").select("video_id", "split", "predicted_log")
+
+
 def fit_forest_model(spark: SparkSession, root: str):
     s, train = _prepare_trees(spark, root)
     model, imputer = TREES.fit_forest(train, LINEAR_FEATURES, TARGET)
@@ -182,21 +197,19 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     """Random forest of 200 trees, every feature at each split; the model and
     its impurity importances are saved."""
     s, model, imputer = fit_forest_model(spark, root)
-    path = run_dir(spark, "forest")
-    model.write().save(f"{path}/model")
+    path, scored = _save_and_score(spark, "forest", model, "forest", imputer, LINEAR_FEATURES, s)
     _frame(spark, TREES.importances(model, LINEAR_FEATURES), "feature string, importance double, share double") \
         .write.mode("errorifexists").parquet(f"{path}/importances")
-    return TREES.predict(model, imputer, split_rows(s, "validation", "test"), ["video_id", "split"])
+    return scored
 
 
 def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees with the baseline settings (200 rounds, depth 6, rate
-    0.1, row and feature sampling 0.8); the model is saved."""
+    0.1, row and feature sampling 0.8); the model is saved with its fills,
+    feature order and metrics."""
     s, train = _prepare_trees(spark, root)
     model, imputer = TREES.fit_boosted(train, BOOSTED_FEATURES, TARGET)
-    path = run_dir(spark, "boosted")
-    model.write().save(f"{path}/model")
-    return TREES.predict(model, imputer, split_rows(s, "validation", "test"), ["video_id", "split"])
+    return _save_and_score(spark, "boosted", model, "gbt", imputer, BOOSTED_FEATURES, s)[1]
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +244,7 @@ def consensus_feature_ranking(spark: SparkSession, root: str) -> DataFrame:
 CLASSIFIER_FEATURES = [f for f in LINEAR_FEATURES if f not in ("log_likes", "view_like_ratio")]
 
 
-def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 100, depth: int = 6) -> DataFrame:
     """Five-class boosted classifier (one boosted model per class) of the
     approval class; test-row predictions with softmax probabilities."""
     shared_dir(spark)
@@ -245,9 +258,11 @@ def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 20) ->
         return TREES.tree_inputs(d, imputer, ["video_id", "approval_class"]).withColumn(
             "label", F.col("approval_class").cast("double"))
 
-    ovr = OneVsRest(classifier=GBTClassifier(maxIter=rounds, maxDepth=4, seed=42), featuresCol="features",
-                    labelCol="label")
-    model = ovr.fit(prep(train))
+    # each class against the rest is labelled -1 or 1, so its variance is at most 1
+    inputs, _ = TREES.boosting_rows(prep(train), "label")
+    trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=42, maxBins=256, minInstancesPerNode=30,
+                          minInfoGain=TREES.NOISE_ROWS / max(1, inputs.count()))
+    model = OneVsRest(classifier=trees, featuresCol="features", labelCol="label", parallelism=5).fit(inputs)
     scored = model.transform(prep(split_rows(data, "test")))
     raw = vector_to_array("rawPrediction")
     k = 5
@@ -333,11 +348,12 @@ def fit_boosted_early_stop(spark: SparkSession, root: str, rate: float = 0.05, d
     data = SP.random_split(rows(spark, root), 0.25, 0.6, 42).persist(StorageLevel.MEMORY_AND_DISK)
     train, val = split_rows(data, "train"), split_rows(data, "validation")
     imputer = PP.fit_imputer(train, BOOSTED_FEATURES)
-    tr = TREES.tree_inputs(train, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    tr, least_gain = TREES.boosting_rows(TREES.tree_inputs(train, imputer, [TARGET]), TARGET)
     va = TREES.tree_inputs(val, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    settings = {"depth": depth, "rate": rate, "row_sampling": 1.0, "feature_sampling": 1.0, "least_gain": least_gain}
     budget = min(200, max_rounds)
     while True:
-        model = TREES.gbt(rounds=budget, depth=depth, rate=rate, row_sampling=1.0, feature_sampling=1.0).fit(tr)
+        model = TREES.gbt(rounds=budget, **settings).fit(tr)
         train_rmse = np.sqrt(np.maximum(model.evaluateEachIteration(tr, "squared"), 0.0))
         val_rmse = np.sqrt(np.maximum(model.evaluateEachIteration(va, "squared"), 0.0))
         best = int(np.argmin(val_rmse)) + 1
@@ -346,7 +362,7 @@ def fit_boosted_early_stop(spark: SparkSession, root: str, rate: float = 0.05, d
         budget = min(max_rounds, budget * 2)
     last = min(max_rounds, best + patience, budget)
     best = int(np.argmin(val_rmse[:last])) + 1
-    kept = TREES.gbt(rounds=best, depth=depth, rate=rate, row_sampling=1.0, feature_sampling=1.0).fit(tr)
+    kept = TREES.gbt(rounds=best, **settings).fit(tr)
     kept.write().save(f"{run_dir(spark, 'boosted_early_stop')}/model")
     out = [{"round": i + 1, "train_rmse": float(train_rmse[i]), "val_rmse": float(val_rmse[i]),
             "best": i + 1 == best} for i in range(last)]
@@ -363,7 +379,6 @@ def search_boosted_params(spark: SparkSession, root: str, n_iter: int = 20, seed
     """Random search of boosted settings by five-fold cross-validation over
     the training and validation rows of the chronological split; the best
     setting is refitted on those rows and saved with its fills."""
-    from vidpulse.operators.bundle import save_bundle
     from vidpulse.operators.tuning import cross_validated_search, sample_settings
     shared_dir(spark)
     s = with_chronological_split(spark, root)
@@ -395,7 +410,6 @@ def train_final_model(spark: SparkSession, root: str, n_settings: int = 100, see
     bundle, whose reload is checked to predict identically."""
     from concurrent.futures import ThreadPoolExecutor
 
-    from vidpulse.operators.bundle import load_bundle, save_bundle
     from vidpulse.operators.evaluate import tail_metrics
     from vidpulse.operators.tuning import sample_settings
     shared_dir(spark)
@@ -403,23 +417,21 @@ def train_final_model(spark: SparkSession, root: str, n_settings: int = 100, see
         .persist(StorageLevel.MEMORY_AND_DISK)
     train, val = split_rows(s, "train"), split_rows(s, "validation")
     imputer = PP.fit_imputer(train, BOOSTED_FEATURES)
-    tr = TREES.tree_inputs(train, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
+    tr, least_gain = TREES.boosting_rows(TREES.tree_inputs(train, imputer, [TARGET]), TARGET)
     va = TREES.tree_inputs(val, imputer, [TARGET]).persist(StorageLevel.MEMORY_AND_DISK)
     settings = sample_settings(BOOSTED_SPACE, n_settings, seed)
 
     def score(st: dict) -> float:
-        model = TREES.gbt(rounds=st["rounds"], depth=st["depth"], rate=st["rate"],
-                          row_sampling=st["row_sampling"], feature_sampling=st["feature_sampling"]).fit(tr)
+        model = TREES.gbt(least_gain=least_gain, **st).fit(tr)
         out = model.transform(va)
         return out.agg(F.avg((F.col(TARGET) - F.col("prediction")) ** 2)).first()[0]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         mses = list(pool.map(score, settings))
     best = settings[min(range(len(mses)), key=lambda i: (mses[i], i))]
-    both = split_rows(s, "train", "validation")
-    model = TREES.gbt(rounds=best["rounds"], depth=best["depth"], rate=best["rate"],
-                      row_sampling=best["row_sampling"], feature_sampling=best["feature_sampling"]) \
-        .fit(TREES.tree_inputs(both, imputer, [TARGET]))
+    both, least_gain = TREES.boosting_rows(
+        TREES.tree_inputs(split_rows(s, "train", "validation"), imputer, [TARGET]), TARGET)
+    model = TREES.gbt(least_gain=least_gain, **best).fit(both)
     pred = TREES.predict(model, imputer, s, ["video_id", "split", TARGET]) \
         .withColumnRenamed(TARGET, "actual_log").withColumn("model", F.lit("final"))
     metrics = regression_metrics(pred, ["split"]).select("split", "n", "rmse_log", "mae_log", "r2_log")
