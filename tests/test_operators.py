@@ -32,10 +32,31 @@ def test_position_within_groups(spark, skewed):
     assert r.filter("rn != position").count() == 0
 
 
-@pytest.mark.parametrize("limit", [0, O.PERCENTILE_BUFFER_LIMIT])
-def test_exact_quantiles_both_paths(spark, skewed, limit):
+def test_position_within_keeps_null_groups(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 3)], "g string, v int")
+    got = {(r.g, r.v): (r.position, r._vp_n) for r in O.position_within(df, ["g"], ["v"]).collect()}
+    assert got == {(None, 1): (1, 2), (None, 2): (2, 2), ("a", 3): (1, 1)}
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_exact_quantiles_match_numpy(spark, parts):
+    """One group holds most rows, and one value most rows of that group."""
+    rng = np.random.default_rng(4)
+    values = {"hot": np.where(rng.random(3000) < 0.9, 0.0, rng.normal(size=3000)), "cold": rng.normal(size=41),
+              "one": np.array([2.5]), None: np.array([1.0, 4.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("cold", None)],
+                               "g string, v double")
+    probs = [0.0, 0.03, 0.25, 0.5, 0.95, 1.0]
+    got = {(r.g, r.p): (r.n, r.value) for r in O.exact_quantiles(df, ["g"], "v", probs, parts).collect()}
+    assert len(got) == len(values) * len(probs)
+    for g, vs in values.items():
+        for p in probs:
+            assert got[g, p][0] == len(vs) and np.isclose(got[g, p][1], np.quantile(vs, p), atol=1e-12)
+
+
+def test_exact_quantiles_of_tied_values(spark, skewed):
     probs = [0, 0.1, 0.25, 0.5, 0.99, 1]
-    got = O.exact_quantiles(skewed, ["g"], "v", probs, buffer_limit=limit).collect()
+    got = O.exact_quantiles(skewed, ["g"], "v", probs).collect()
     pdf = skewed.toPandas()
     assert len(got) == pdf.g.nunique() * len(probs)
     for row in got:
@@ -44,6 +65,10 @@ def test_exact_quantiles_both_paths(spark, skewed, limit):
         assert abs(np.quantile(x, row.p) - row.value) < 1e-9
 
 
+def test_exact_quantiles_of_no_rows(spark):
+    assert O.exact_quantiles(spark.createDataFrame([], "v double"), [], "v", [0.5]).count() == 0
+
+
 def test_first_n_per_key_is_exact(spark, skewed):
     top = O.first_n_per_key(skewed, "g", [F.col("v").desc_nulls_last(), "id"], 7, salts=16)
     want = (skewed.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")))

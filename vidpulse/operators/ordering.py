@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.session import saved
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -22,10 +23,22 @@ def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _numbered(df: DataFrame, order: Sequence[str | Column], partitions: int | None) -> DataFrame:
+    """Rows in global order: ``_vp_part`` numbers the ranges and ``_vp_local`` the
+    rows of a range from 0.
+
+    Range bounds are sampled anew by each plan that reads them, so the numbered
+    rows are written once and every later step reads the same ranges, also after
+    a lost executor.
+    """
+    order_cols = _cols(order)
+    ranged = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    row_id = F.col("_vp_mid")
+    return saved(ranged.sortWithinPartitions(*order_cols)
+                 .withColumn("_vp_mid", F.monotonically_increasing_id())
+                 .withColumn("_vp_part", F.shiftright(row_id, _LOCAL_BITS))
+                 .withColumn("_vp_local", row_id.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+                 .drop("_vp_mid"), "ordered")
 
 
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "position",
@@ -35,44 +48,45 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
     ``order`` must be a total order (add a unique tiebreak) so that positions
     are repeatable when a lost partition is recomputed.
     """
-    order_cols = _cols(order)
-    n = _partitions(df, partitions)
-    # The range bounds are sampled per exchange, and the count branch below
-    # would plan its own (column-pruned) exchange. Persisting the tagged rows
-    # makes both branches read the same partitions; a lost block is rebuilt
-    # through the same shuffle dependency, so positions stay consistent.
-    tagged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_vp_mid", F.monotonically_increasing_id())
-              .withColumn("_vp_part", F.shiftright("_vp_mid", _LOCAL_BITS))
-              .withColumn("_vp_local", F.col("_vp_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = tagged.groupBy("_vp_part").agg(F.count(F.lit(1)).alias("_vp_cnt"))
+    numbered = _numbered(df, order, partitions)
+    before = Window.orderBy("_vp_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per range partition: a proven small table
-    offsets = counts.select(
-        "_vp_part",
-        F.coalesce(F.sum("_vp_cnt").over(
-            Window.orderBy("_vp_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_vp_offset"))
-    out = (tagged.join(F.broadcast(offsets), "_vp_part")
-           .withColumn(name, F.col("_vp_offset") + F.col("_vp_local") + 1)
-           .drop("_vp_mid", "_vp_part", "_vp_local", "_vp_offset"))
-    return out
+    offsets = numbered.groupBy("_vp_part").agg(F.count(F.lit(1)).alias("_vp_cnt")).select(
+        "_vp_part", F.coalesce(F.sum("_vp_cnt").over(before), F.lit(0)).alias("_vp_offset"))
+    return (numbered.join(F.broadcast(offsets), "_vp_part")
+            .withColumn(name, F.col("_vp_offset") + F.col("_vp_local") + 1)
+            .drop("_vp_part", "_vp_local", "_vp_offset"))
+
+
+def _slices(numbered: DataFrame, size: Column) -> DataFrame:
+    """Per group (``_vp_key``) and range: the group's first row there, the sum of
+    ``size`` in earlier ranges and in the whole group. Groups follow each other in
+    the order, so there are no more slices than groups and ranges together."""
+    whole = Window.partitionBy("_vp_key")
+    before = whole.orderBy("_vp_part").rowsBetween(Window.unboundedPreceding, -1)
+    return numbered.groupBy("_vp_key", "_vp_part").agg(
+        F.min("_vp_local").alias("_vp_first"), F.sum(size).alias("_vp_cnt")).select(
+        "_vp_key", "_vp_part", "_vp_first", F.coalesce(F.sum("_vp_cnt").over(before), F.lit(0)).alias("_vp_before"),
+        F.sum("_vp_cnt").over(whole).alias("_vp_n"))
+
+
+def _group_key(groups: Sequence[str]) -> Column:
+    """The group as one value that is never null, so that null groups join too."""
+    return F.struct(*groups) if groups else F.struct(F.lit(0).alias("all"))
 
 
 def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
                     name: str = "position", partitions: int | None = None) -> DataFrame:
-    """1-based row number within each group, computed from one global sort so
-    that a group holding most rows is still spread over many tasks."""
-    if not groups:
-        ranked = with_position(df, _cols(order), name, partitions)
-        return ranked.withColumn("_vp_n", ranked.agg(F.count(F.lit(1))).scalar())
-    ranked = with_position(df, [*groups, *_cols(order)], "_vp_g", partitions)
-    starts = ranked.groupBy(*groups).agg(F.min("_vp_g").alias("_vp_start"),
-                                         F.count(F.lit(1)).alias("_vp_n"))
-    return (ranked.join(starts, list(groups))
-            .withColumn(name, F.col("_vp_g") - F.col("_vp_start") + 1)
-            .drop("_vp_g", "_vp_start"))
+    """1-based row number within each group, and the group's size ``_vp_n``.
+
+    One global sort spreads a group that holds most rows over many tasks. Rows
+    then meet their group's start by group and range, never by group alone, so no
+    task gets more rows than a range holds.
+    """
+    numbered = _numbered(df, [*groups, *_cols(order)], partitions).withColumn("_vp_key", _group_key(groups))
+    return (numbered.join(_slices(numbered, F.lit(1)), ["_vp_key", "_vp_part"])
+            .withColumn(name, F.col("_vp_before") + F.col("_vp_local") - F.col("_vp_first") + 1)
+            .drop("_vp_key", "_vp_part", "_vp_local", "_vp_first", "_vp_before"))
 
 
 def seeded_key(seed: int, *keys: str | Column) -> Column:
@@ -101,63 +115,39 @@ def first_n_per_key(df: DataFrame, key: str, order: Sequence[str | Column], n: i
             .drop("_vp_salt", "_vp_r"))
 
 
-# Largest number of distinct values per group that the exact ``percentile``
-# aggregate may buffer in one task (its buffer maps each value to a count).
-PERCENTILE_BUFFER_LIMIT = 1_000_000
-
-
 def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], partitions: int | None = None,
-                    buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1), 0-based) per group.
 
     ``long_df`` holds one value per row; nulls are skipped. Returns
     ``groups + [p, n, value]`` where ``p`` is the probability.
 
-    The exact ``percentile`` aggregate buffers every distinct value of a group
-    in one task, so it is used only when a sketch of the distinct count per
-    group is well below ``buffer_limit``. Beyond it the values are sorted over
-    range partitions and only the two rows that bracket each quantile are
-    joined back, so no task holds a whole group.
+    Equal values are counted before anything is sorted, so a value that most rows
+    share is one row. The distinct values are sorted over range partitions, and
+    running counts tell which of them stand at the positions of each quantile.
     """
     groups = list(groups)
-    vals = long_df.select(*groups, F.col(value).cast("double").alias("_vp_v")).filter(
-        F.col("_vp_v").isNotNull())
-    sketch = vals.groupBy(*groups).agg(F.approx_count_distinct("_vp_v", 0.05).alias("_d")) \
-        .agg(F.max("_d")).first()[0]
-    if (sketch or 0) * 2 <= buffer_limit:
-        return _buffered_quantiles(vals, groups, probs)
-    return _sorted_quantiles(vals, groups, probs, partitions)
-
-
-def _buffered_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile("_vp_v", probs_arr).alias("_q"))
-    return agg.select(*groups, "n", F.explode(F.arrays_zip(probs_arr.alias("p"), F.col("_q").alias("value")))
-                      .alias("_z")).select(*groups, "_z.p", "n", "_z.value")
-
-
-def _sorted_quantiles(vals: DataFrame, groups: list[str], probs: Sequence[float],
-                      partitions: int | None) -> DataFrame:
-    ranked = position_within(vals, groups, ["_vp_v"], "_vp_pos", partitions)
-    sizes = ranked.select(*groups, "_vp_n").distinct() if groups else \
-        ranked.select("_vp_n").distinct()
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = (sizes.select(*groups, "_vp_n", F.explode(probs_arr).alias("p"))
-              .withColumn("_vp_h", F.col("p") * (F.col("_vp_n") - 1))
-              .withColumn("_vp_lo", F.floor("_vp_h").cast("bigint") + 1)
-              .withColumn("_vp_frac", F.col("_vp_h") - F.floor("_vp_h"))
-              .withColumn("_vp_hi", F.least(F.col("_vp_lo") + 1, F.col("_vp_n"))))
-    need = wanted.select(*groups, F.explode(F.array_distinct(F.array("_vp_lo", "_vp_hi"))).alias("_vp_pos")).distinct()
-    picked = ranked.join(need, [*groups, "_vp_pos"], "left_semi").select(*groups, "_vp_pos", "_vp_v")
-    lo = picked.withColumnRenamed("_vp_pos", "_vp_lo").withColumnRenamed("_vp_v", "_vp_vlo")
-    hi = picked.withColumnRenamed("_vp_pos", "_vp_hi").withColumnRenamed("_vp_v", "_vp_vhi")
-    out = (wanted.join(lo, [*groups, "_vp_lo"]).join(hi, [*groups, "_vp_hi"])
-           .select(*groups, "p", F.col("_vp_n").alias("n"),
-                   (F.col("_vp_vlo") + F.col("_vp_frac") * (F.col("_vp_vhi") - F.col("_vp_vlo")))
-                   .alias("value")))
-    return out
+    counted = (long_df.select(*groups, F.col(value).cast("double").alias("_vp_v")).where("_vp_v IS NOT NULL")
+               .groupBy(*groups, "_vp_v").agg(F.count(F.lit(1)).alias("_vp_c")))
+    numbered = _numbered(counted, [*groups, "_vp_v"], partitions).withColumn("_vp_key", _group_key(groups))
+    upto = F.sum("_vp_c").over(Window.partitionBy("_vp_key", "_vp_part").orderBy("_vp_local"))
+    placed = numbered.withColumn("_vp_upto", upto).join(_slices(numbered, F.col("_vp_c")), ["_vp_key", "_vp_part"])
+    end = F.col("_vp_before") + F.col("_vp_upto")
+    start = end - F.col("_vp_c")
+
+    def place(p: float) -> Column:
+        at = F.lit(float(p)) * (F.col("_vp_n") - 1)
+        low = F.floor(at)
+        return F.struct(F.lit(float(p)).alias("p"), (at - low).alias("part"), low.between(start, end - 1).alias("low"),
+                        F.least(low + 1, F.col("_vp_n") - 1).between(start, end - 1).alias("high"))
+
+    met = F.filter(F.array(*map(place, probs)), lambda q: q["low"] | q["high"])
+    found = placed.select(*groups, "_vp_n", "_vp_v", F.inline(met)).groupBy(*groups, "p").agg(
+        F.max("_vp_n").alias("n"), F.max("part").alias("_vp_part"),
+        F.max(F.when(F.col("low"), F.col("_vp_v"))).alias("_vp_low"),
+        F.max(F.when(F.col("high"), F.col("_vp_v"))).alias("_vp_high"))
+    return found.select(*groups, "p", "n", (
+        F.col("_vp_low") + F.col("_vp_part") * (F.col("_vp_high") - F.col("_vp_low"))).alias("value"))
 
 
 def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

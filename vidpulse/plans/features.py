@@ -208,15 +208,8 @@ def sample_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -
     seeded hash of the id, so the same seed gives the same rows whatever the
     partitioning."""
     cur = current_videos(load_table(spark, root, "videos")).withColumn("_key", seeded_key(seed, "video_id"))
-    if n <= TOP_N_HEAP_LIMIT:
-        # each task keeps an n-row heap; the final merge sees at most n rows per task
-        return cur.orderBy("_key", "video_id").limit(n).drop("_key")
-    ranked = with_position(cur, ["_key", "video_id"], "_pos")
-    return ranked.filter(F.col("_pos") <= n).drop("_key", "_pos")
-
-
-# Largest sample drawn through per-task top-n heaps instead of a global sort.
-TOP_N_HEAP_LIMIT = 100_000
+    # each task keeps its first n rows only, before they are merged
+    return cur.orderBy("_key", "video_id").limit(n).drop("_key")
 
 
 # Feature tiers by name; the target and columns derived from it are never allowed.
