@@ -41,11 +41,12 @@ def current_videos(videos: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def known_video_ids(videos: DataFrame, valid_only: bool = True) -> DataFrame:
-    """Distinct trimmed ids of the video table: valid ids only, or any
-    non-empty id."""
+    """Trimmed ids of the video table, for semi-joins: valid ids only, or any
+    non-empty id. Repeats stay: without an aggregate between its shuffle and the
+    join, adaptive execution can split a video that holds many rows."""
     ids = videos.select(trim_ws("video_id").alias("video_id"))
     ids = ids.filter(is_valid_id("video_id")) if valid_only else ids.filter(F.col("video_id") != "")
-    return ids.distinct()
+    return ids
 
 
 def drop_comment_headers(comments: DataFrame) -> DataFrame:

@@ -33,11 +33,10 @@ COMPOUND_ALPHA = 15.0
 _STRIP = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
 
-def _broadcast_checked(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{what} has {n} rows, more than the broadcast limit {BROADCAST_ROW_LIMIT}")
-    return F.broadcast(df)
+def _broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast join up to ``BROADCAST_ROW_LIMIT`` rows; beyond
+    that the planner picks the join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
 
 
 def small_lexicon_rows(lexicon: DataFrame) -> int:
@@ -69,12 +68,12 @@ def score_sentiment(df: DataFrame, keys: Sequence[str], text: str, lexicon: Data
     neu 1 with ``blank_neutral``.
     """
     keys = list(keys)
-    small_lexicon_rows(lexicon)
+    small_lexicon_rows(lexicon.filter(F.col("kind") != "word"))  # a closed class of words, collected below
     boosters = {r["token"]: r["valence"] for r in
                 lexicon.filter(F.col("kind") == "booster").select("token", "valence").collect()}
     negations = [r["token"] for r in lexicon.filter(F.col("kind") == "negation").select("token").collect()]
-    words = _broadcast_checked(lexicon.filter(F.col("kind") == "word")
-                               .select(F.col("token").alias("_w"), F.col("valence").alias("_v")), "lexicon")
+    words = _broadcast_if_small(lexicon.filter(F.col("kind") == "word")
+                                .select(F.col("token").alias("_w"), F.col("valence").alias("_v")))
     raw = F.coalesce(F.col(text), F.lit(""))
     toks = F.filter(F.transform(F.split(F.col("_text"), r"\s+"),
                                 lambda t: F.struct(t.alias("raw"), F.lower(F.regexp_replace(t, _STRIP, "")).alias("w"))),
@@ -171,7 +170,7 @@ def detect_language(df: DataFrame, key: str, text: str, profiles: DataFrame, n:
     """Language of each row's text by naive Bayes over character n-grams;
     null for null, empty or white-space-only text."""
     langs = {r["lang"]: r["unseen"] for r in profiles.groupBy("lang").agg(F.first("unseen").alias("unseen")).collect()}
-    table = _broadcast_checked(profiles.select("gram", "lang", "gain"), "language profiles")
+    table = _broadcast_if_small(profiles.select("gram", "lang", "gain"))
     t = _letters_only(F.col(text))
     blank = F.col(text).isNull() | (F.regexp_replace(F.col(text), r"\s+", "") == "")
     rows = df.select(key, blank.alias("_blank"), t.alias("_t"))

@@ -14,6 +14,7 @@ from vidpulse.operators.ordering import exact_quantiles_wide
 from vidpulse.plans.splits import CHRONOLOGICAL_ROWS_SQL
 from vidpulse.plans.training import CANDIDATES, LINEAR_FEATURES, TARGET, rows, split_rows, \
     with_chronological_split
+from vidpulse.session import saved
 from vidpulse.sources.tables import load_table
 
 
@@ -22,9 +23,11 @@ def _frame(spark: SparkSession, data: list[dict], schema: str) -> DataFrame:
 
 
 def fit_imputer(spark: SparkSession, root: str) -> DataFrame:
-    """Fills fitted on training rows: 0 for log columns, median otherwise."""
+    """Fills fitted on training rows: 0 for log columns, median otherwise. They are
+    saved in a new folder and returned from there."""
     train = split_rows(with_chronological_split(spark, root), "train")
-    return _frame(spark, PP.fit_imputer(train, LINEAR_FEATURES), "feature string, strategy string, fill double")
+    fills = _frame(spark, PP.fit_imputer(train, LINEAR_FEATURES), "feature string, strategy string, fill double")
+    return saved(fills.coalesce(1), "imputer")
 
 
 def fit_scaler(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +82,10 @@ def input_layout(df: DataFrame, target: str = TARGET, max_levels: int = 50) -> l
 
 
 def auto_preprocess(spark: SparkSession, root: str) -> DataFrame:
-    """The model input layout derived from the table schema."""
-    return _frame(spark, input_layout(rows(spark, root)), "source string, kind string, level string")
+    """The model input layout derived from the table schema, saved in a new folder
+    and returned from there."""
+    layout = _frame(spark, input_layout(rows(spark, root)), "source string, kind string, level string")
+    return saved(layout.coalesce(1), "input_layout")
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
