@@ -75,6 +75,20 @@ def test_neighbours_share_a_sequence(spark):
     assert sum(a == b for a, b in zip(order, order[1:])) > 80
 
 
+def packing_order(docs, block):
+    placed = pack_sequences(docs, tokenizer_file("word_bpe_49k.json"), 2, 64, block).orderBy("sequence_id", "offset").collect()
+    return [r.doc_id for r in placed if r.start == 0]
+
+
+def test_neighbours_meet_from_anywhere_in_the_corpus(spark):
+    """Made-up topics whose documents lie far apart, in many blocks and tasks."""
+    topics = [[f"{a}x{b}q" for b in "abcdefghijkl"] for a in "abcdefghijklmnop"]
+    rows = [(i, " ".join(np.random.default_rng(i).permutation(topics[i % 16]))) for i in range(256)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    order = [key % 16 for key in packing_order(docs, 400)]
+    assert len(order) == 256 and sum(a == b for a, b in zip(order, order[1:])) > 160
+
+
 def test_sequence_starts():
     assert sequence_starts(4096 + 5, 4096).tolist() == [0, 4096, 4100, 4101]
     assert sequence_starts(0, 4096).tolist() == [0]

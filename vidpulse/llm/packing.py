@@ -5,20 +5,26 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from vidpulse.llm.storage import written
 from vidpulse.llm.words import WordTable, text_blocks
 
 K1, B = 1.2, 0.75  # the usual constants of BM25
 #: Terms in more than this share of the documents are stop words: they say little
 #: about likeness and have the longest lists.
 TELLING = 0.1
+#: Random orders of all terms by which documents are sorted.
+ORDERS = 4
+#: Characters of text that a task codes at once.
+TEXT_CHARACTERS = 3_000_000
 
 
 class DroppedSpaceTable(WordTable):
@@ -54,24 +60,50 @@ class DroppedSpaceTable(WordTable):
         return known[np.repeat((np.cumsum(size) - size)[codes] - upto + own, own) + np.arange(upto[-1])], lengths
 
 
+def id_runs(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids in a row, and how many each value has."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 4
+    return np.frombuffer(data, np.uint32, bounds[-1])[bounds[0]:], np.diff(bounds)
+
+
+def term_orders(counts: np.ndarray, documents: int) -> np.ndarray:
+    """The place of each term in ``ORDERS`` random orders, given how often it occurs.
+
+    The first term of a document in such an order is the same for two documents with
+    a probability that grows with the terms they share, rare ones above all. Stop
+    words come after all other terms, and terms that occur once are last.
+    """
+    weight = np.log1p(counts.sum() / np.maximum(counts, 1))
+    draws = np.random.default_rng(0).exponential(size=(ORDERS, len(counts))) / weight
+    common = counts > max(2, documents * TELLING)
+    draws[:, common] = draws.max(initial=0) + counts[common]
+    draws[:, counts < 2] = np.inf
+    return np.argsort(np.argsort(draws, axis=1), axis=1).astype(np.uint32)
+
+
 class LexicalIndex:
     """A BM25 inverted index over the token ids of one block of documents."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         n = len(lengths)
-        of = np.repeat(np.arange(n, dtype=np.uint64), lengths)
-        pairs, times = np.unique(ids.astype(np.uint64) << np.uint64(32) | of, return_counts=True)
-        terms, self.docs = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        _, self.starts, shared = np.unique(terms, return_index=True, return_counts=True)
-        self.ends = self.starts + shared
-        idf = np.log(1 + (n - shared + 0.5) / (shared + 0.5))
-        size = lengths[self.docs] / max(1.0, lengths.mean())
-        self.weights = np.repeat(idf, shared) * times * (K1 + 1) / (times + K1 * (1 - B + B * size))
-        number = np.repeat(np.arange(len(shared)), shared)
+        pairs = ids.astype(np.uint64) << np.uint64(32)
+        pairs |= np.repeat(np.arange(n, dtype=np.uint64), lengths)
+        pairs, times = np.unique(pairs, return_counts=True)
+        self.docs, terms = pairs.astype(np.uint32).astype(np.int32), (pairs >> np.uint64(32)).astype(np.uint32)
+        self.starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1]))
+        self.ends = np.append(self.starts[1:], len(terms))
+        del pairs, terms
+        shared = self.ends - self.starts
+        idf = np.log(1 + (n - shared + 0.5) / (shared + 0.5)).astype(np.float32)
+        size = (K1 * (1 - B + B * lengths / max(1.0, lengths.mean()))).astype(np.float32)
+        times = times.astype(np.float32)
+        self.weights = np.repeat(idf, shared) * times * np.float32(K1 + 1) / (times + size[self.docs])
         useful = np.repeat((shared > 1) & (shared <= max(2, n * TELLING)), shared)
-        by_doc = np.argsort(self.docs[useful], kind="stable")
-        self.terms = number[useful][by_doc]
-        self.bounds = np.searchsorted(self.docs[useful][by_doc], np.arange(n + 1))
+        number, docs = np.repeat(np.arange(len(shared), dtype=np.int32), shared)[useful], self.docs[useful]
+        by_doc = np.argsort(docs, kind="stable")
+        self.terms = number[by_doc]
+        self.bounds = np.searchsorted(docs[by_doc], np.arange(n + 1))
         self.n = n
 
     def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
@@ -114,16 +146,89 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
     return np.cumsum([0, *sizes])
 
 
+def _coded(docs: DataFrame, tokenizer: bytes, end_id: int, known_words: int, key: str, text: str) -> DataFrame:
+    """``key`` and packed ``ids`` of all documents."""
+    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=known_words)
+    kind = to_arrow_type(docs.schema[key].dataType)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared()
+        for keys, texts in text_blocks(batches, TEXT_CHARACTERS):
+            ids, lengths = table.ids(texts, end_id)
+            bounds = np.append(0, 4 * np.cumsum(lengths)).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, kind), packed], [key, "ids"])
+
+    return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids binary")
+
+
+def _term_counts(coded: DataFrame) -> np.ndarray:
+    """How often each id occurs in all documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                counts = np.bincount(id_runs(batch.column(0))[0], minlength=len(total))
+                counts[:len(total)] += total
+                total = counts
+        terms = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "n"])
+
+    found = coded.select("ids").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(max(found["term"].to_pylist(), default=-1) + 1, np.int64)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _beside_alike(coded: DataFrame, end_id: int) -> DataFrame:
+    """Coded documents, sorted so that those with the same telling terms lie together.
+
+    Rows with equal terms are in input order, so any number of them can be dealt
+    over several tasks.
+    """
+    counts = _term_counts(coded)
+    orders = term_orders(counts, int(counts[end_id]) if len(counts) else 0)
+
+    @F.arrow_udf("binary")
+    def first_terms(ids: pa.Array) -> pa.Array:
+        if not len(ids):
+            return pa.array([], pa.binary())
+        terms, lengths = id_runs(ids)
+        firsts = [np.minimum.reduceat(order[terms], np.cumsum(lengths) - lengths) for order in orders]
+        return pa.array([f.tobytes() for f in np.stack(firsts, axis=1).astype(">u4")], pa.binary())
+
+    place = ["likeness", "row"]
+    return coded.withColumn("likeness", first_terms("ids")).repartitionByRange(*place).sortWithinPartitions(*place)
+
+
+def _token_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Keys and packed ids in blocks of about so many ``tokens``."""
+    held, size = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            ends = size + np.cumsum(id_runs(batch.column(1))[1])
+            upto = int(np.searchsorted(ends, tokens)) + 1
+            held.append(batch.slice(0, upto))
+            size, batch = ends[min(upto, len(ends)) - 1], batch.slice(upto)
+            if size >= tokens:
+                yield tuple(pa.concat_arrays([b.column(i) for b in held]) for i in range(2))
+                held, size = [], 0
+    if held:
+        yield tuple(pa.concat_arrays([b.column(i) for b in held]) for i in range(2))
+
+
 def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096,
-                   block_tokens: int = 500_000, known_words: int = 150_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+                   block_tokens: int = 2_000_000, known_words: int = 150_000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack the token ids of all documents into sequences of ``window`` tokens.
 
-    A worker remembers the ids of ``known_words`` words, at about 250 bytes each. Each
-    task cuts its rows into blocks of about ``block_tokens`` tokens and
-    builds one shard of a BM25 index per block. The document that opens a window
-    is the seed; its best unused neighbours follow until the window is full, and
-    a document that doesn't fit goes on in the next window. Every sequence is
-    full but for the last ones of a block, whose lengths are powers of two.
+    A worker remembers the ids of ``known_words`` words, at about 250 bytes each.
+    The coded documents of the whole corpus are sorted by telling terms, so that
+    related ones meet wherever they came from, and cut into blocks of about
+    ``block_tokens`` tokens with one shard of a BM25 index each. The document that
+    opens a window is the seed; its best unused neighbours follow until the window is
+    full, and a document that doesn't fit goes on in the next window. Every sequence is full but for the last
+    ones of a block, whose lengths are powers of two.
 
     One row per piece of a document: ``key``, ``start`` (its ids before the
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit integers),
@@ -131,9 +236,12 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     document ends with ``end_id``, so a null or empty text is a piece of one token.
     The tokenizer must drop white space and never join words across a space.
     """
-    shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=known_words)
+    coded = _coded(docs, tokenizer, end_id, known_words, key, text)
+    coded = written(coded.withColumn("row", F.monotonically_increasing_id()), "coded-documents")
+    names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
-    def pack(keys: list, all_ids: np.ndarray, lengths: np.ndarray, first_sequence: int) -> tuple[pa.RecordBatch, int]:
+    def pack(keys: pa.Array, packed: pa.Array, first_sequence: int) -> tuple[pa.RecordBatch, int]:
+        all_ids, lengths = id_runs(packed)
         order = retrieval_order(all_ids, lengths, window)
         ends = np.cumsum(lengths[order])
         begins = ends - lengths[order]
@@ -145,28 +253,19 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
         start, doc = at - begins[place], order[place]
         begin = (np.cumsum(lengths) - lengths)[doc] + start
         ids = [all_ids[b:b + n].tobytes() for b, n in zip(begin.tolist(), length.tolist())]
-        columns = [pa.array([keys[d] for d in doc.tolist()]), pa.array(start), pa.array(length),
+        columns = [keys.take(pa.array(doc)), pa.array(start), pa.array(length),
                    pa.array(ids, pa.binary()), pa.array(lengths[doc]), pa.array(sequence + first_sequence),
                    pa.array(at - cuts[sequence])]
         return pa.RecordBatch.from_arrays(columns, names), first_sequence + len(cuts) - 1
 
-    names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, sequence = shared(), TaskContext.get().partitionId() << 40
-        held, tokens = [], 0
-        for keys, texts in chain(text_blocks(batches, 3 * block_tokens), [([], [])]):
-            if keys:
-                held.append((keys, *table.ids(texts, end_id)))
-                tokens += len(held[-1][1])
-            if held and (tokens >= block_tokens or not keys):
-                keys, ids, lengths = zip(*held)
-                rows, sequence = pack(list(chain(*keys)), np.concatenate(ids), np.concatenate(lengths), sequence)
-                yield rows
-                held, tokens = [], 0
-                pa.default_memory_pool().release_unused()
+        sequence = TaskContext.get().partitionId() << 40
+        for keys, packed in _token_blocks(batches, block_tokens):
+            rows, sequence = pack(keys, packed, sequence)
+            yield rows
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(
+    return _beside_alike(coded, end_id).select(key, "ids").mapInArrow(
         run, f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
              "sequence_id bigint, offset bigint")

@@ -53,7 +53,7 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     pieces = pack_sequences(_table(spark, tables, "documents"), tokenizer_file(WORD_MODEL), END_ID, TOKEN_LIMIT,
-                            block_tokens=2_000_000, known_words=900_000)
+                            known_words=900_000)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
