@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from vidpulse.llm.packing import pack_sequences, sequence_starts
+from vidpulse.llm.packing import pack_sequences, retrieval_order, sequence_starts
 from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.token_counts import count_tokens
 from vidpulse.llm.words import tokenizer_file
@@ -89,6 +89,22 @@ def test_neighbours_meet_from_anywhere_in_the_corpus(spark):
     assert len(order) == 256 and sum(a == b for a, b in zip(order, order[1:])) > 160
 
 
+def test_copies_and_common_terms_find_neighbours():
+    """Two groups of texts, of which all terms are in half the documents."""
+    groups = [[10, 11, 12, 13, 2], [20, 21, 22, 23, 2]]
+    ids = np.array([t for i in range(16) for t in np.roll(groups[i % 2], i)], np.uint32)
+    order = retrieval_order(ids, np.full(16, 5), np.ones(16, np.int64), 40)
+    assert sum(a == b for a, b in zip(order % 2, order[1:] % 2)) >= 13
+
+
+def test_copies_lie_together(spark):
+    """Made-up copies that come mixed with other texts."""
+    rows = [(i, "seven copies of one text" if i % 3 == 0 else f"another{i} text{i} of its{i} own") for i in range(21)]
+    order = packing_order(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), 100_000)
+    places = [i for i, key in enumerate(order) if key % 3 == 0]
+    assert len(order) == 21 and places[-1] - places[0] == 6
+
+
 def test_sequence_starts():
     assert sequence_starts(4096 + 5, 4096).tolist() == [0, 4096, 4100, 4101]
     assert sequence_starts(0, 4096).tolist() == [0]

@@ -19,7 +19,8 @@ from vidpulse.llm.words import WordTable, text_blocks
 
 K1, B = 1.2, 0.75  # the usual constants of BM25
 #: Terms in more than this share of the documents are stop words: they say little
-#: about likeness and have the longest lists.
+#: about likeness and have the longest lists, so they only count for documents
+#: that share no other term.
 TELLING = 0.1
 #: Random orders of all terms by which documents are sorted.
 ORDERS = 4
@@ -83,7 +84,7 @@ def term_orders(counts: np.ndarray, documents: int) -> np.ndarray:
 
 
 class LexicalIndex:
-    """A BM25 inverted index over the token ids of one block of documents."""
+    """A BM25 inverted index over the token ids of one block of distinct documents."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray):
         n = len(lengths)
@@ -100,6 +101,8 @@ class LexicalIndex:
         times = times.astype(np.float32)
         self.weights = np.repeat(idf, shared) * times * np.float32(K1 + 1) / (times + size[self.docs])
         useful = np.repeat((shared > 1) & (shared <= max(2, n * TELLING)), shared)
+        without = np.bincount(self.docs[useful], minlength=n) == 0
+        useful |= without[self.docs] & np.repeat(shared > 1, shared)
         number, docs = np.repeat(np.arange(len(shared), dtype=np.int32), shared)[useful], self.docs[useful]
         by_doc = np.argsort(docs, kind="stable")
         self.terms = number[by_doc]
@@ -107,7 +110,8 @@ class LexicalIndex:
         self.n = n
 
     def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling term with ``doc``, best first."""
+        """Unused documents that share a telling term with ``doc``, or any term if
+        it has no telling one, best first."""
         found = [slice(self.starts[t], self.ends[t]) for t in self.terms[self.bounds[doc]:self.bounds[doc + 1]]]
         if not found:
             return np.empty(0, np.int64)
@@ -118,10 +122,11 @@ class LexicalIndex:
         return best[: np.count_nonzero(scores)]
 
 
-def retrieval_order(ids: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
-    """All documents of a block in packing order: the document that opens a
-    window is its seed, and the seed's unused neighbours fill the window."""
-    index, unused = LexicalIndex(ids, lengths), np.ones(len(lengths), bool)
+def retrieval_order(ids: np.ndarray, lengths: np.ndarray, copies: np.ndarray, window: int) -> np.ndarray:
+    """All distinct documents of a block in packing order: the document that opens a
+    window is its seed, and the seed's unused neighbours fill the window. Each
+    takes the room of all its ``copies``."""
+    index, unused, room = LexicalIndex(ids, lengths), np.ones(len(lengths), bool), lengths * copies
     order, end, first, ranking = [], 0, 0, iter(())
     while len(order) < len(lengths):
         doc = next((d for d in ranking if unused[d]), None)
@@ -132,8 +137,8 @@ def retrieval_order(ids: np.ndarray, lengths: np.ndarray, window: int) -> np.nda
             doc = first
         order.append(doc)
         unused[doc] = False
-        opened = end // window != (end + lengths[doc]) // window
-        end += lengths[doc]
+        opened = end // window != (end + room[doc]) // window
+        end += room[doc]
         if alone or opened:
             ranking = iter(index.neighbours(doc, unused))
     return np.array(order)
@@ -227,7 +232,8 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     related ones meet wherever they came from, and cut into blocks of about
     ``block_tokens`` tokens with one shard of a BM25 index each. The document that
     opens a window is the seed; its best unused neighbours follow until the window is
-    full, and a document that doesn't fit goes on in the next window. Every sequence is full but for the last
+    full, and a document that doesn't fit goes on in the next window. Copies of a
+    text in a block follow each other. Every sequence is full but for the last
     ones of a block, whose lengths are powers of two.
 
     One row per piece of a document: ``key``, ``start`` (its ids before the
@@ -241,8 +247,11 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(keys: pa.Array, packed: pa.Array, first_sequence: int) -> tuple[pa.RecordBatch, int]:
-        all_ids, lengths = id_runs(packed)
-        order = retrieval_order(all_ids, lengths, window)
+        texts = packed.dictionary_encode()
+        of = texts.indices.to_numpy()
+        all_ids, sizes = id_runs(texts.dictionary)
+        order = retrieval_order(all_ids, sizes, np.bincount(of), window)
+        order, lengths = np.argsort(np.argsort(order)[of], kind="stable"), sizes[of]
         ends = np.cumsum(lengths[order])
         begins = ends - lengths[order]
         cuts = sequence_starts(int(ends[-1]), window)
@@ -251,7 +260,7 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
         place = np.searchsorted(begins, at, side="right") - 1
         sequence = np.searchsorted(cuts, at, side="right") - 1
         start, doc = at - begins[place], order[place]
-        begin = (np.cumsum(lengths) - lengths)[doc] + start
+        begin = (np.cumsum(sizes) - sizes)[of[doc]] + start
         ids = [all_ids[b:b + n].tobytes() for b, n in zip(begin.tolist(), length.tolist())]
         columns = [keys.take(pa.array(doc)), pa.array(start), pa.array(length),
                    pa.array(ids, pa.binary()), pa.array(lengths[doc]), pa.array(sequence + first_sequence),
