@@ -73,6 +73,22 @@ def sampled_suffixes(data: np.ndarray, lengths: np.ndarray, window: int) -> tupl
     return first, count, seeds[sampled[first]], hashes.of(first, first + count + window - 1)
 
 
+def _first_places(hashes: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first with their hash by ``key`` and ``start``, and which
+    have a later place than that. Repeats of the first place are neither."""
+    order = np.lexsort((start, key, hashes))
+    heads = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    head = order[np.repeat(heads, np.diff(np.append(heads, len(order))))]
+    first, known = np.zeros((2, len(order)), bool)
+    first[order[heads]] = True
+    known[order] = (key[order] != key[head]) | (start[order] != start[head])
+    return first, known
+
+
+def _place_hash(key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return _mixed(key.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64))
+
+
 def _runs(docs: DataFrame, window: int) -> DataFrame:
     """The sampled suffixes of all documents: ``seed`` and ``covered`` hashes, ``key``,
     ``start`` and ``count`` of their windows, and ``known`` for those that the same
@@ -86,12 +102,8 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
             first, count, seed, covered = sampled_suffixes(np.frombuffer(b"".join(parts), np.uint8), lengths, window)
             doc = np.searchsorted(np.cumsum(lengths), first, side="right")
             start, key = first - (np.cumsum(lengths) - lengths)[doc], np.array(keys, np.int64)[doc]
-            order = np.lexsort((start, key, covered))
-            heads = np.flatnonzero(np.diff(covered[order], prepend=~covered[order[:1]]))
-            head = order[np.repeat(heads, np.diff(np.append(heads, len(order))))]
-            known = np.zeros(len(order), bool)
-            known[order] = (key[order] != key[head]) | (start[order] != start[head])
-            seed = np.where(known, _mixed(key.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64)), seed)
+            _, known = _first_places(covered, key, start)
+            seed = np.where(known, _place_hash(key, start), seed)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(seed.view(np.int64)), pa.array(covered.view(np.int64)), pa.array(key),
                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(known)],
@@ -110,10 +122,13 @@ def _stretches(docs: DataFrame, contested: DataFrame, window: int) -> DataFrame:
 
 def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
     """Runs of windows (``key``, ``start``, ``count``) that occur in an earlier
-    stretch with the same seed."""
+    stretch with the same seed.
+
+    Of equal windows in a batch only the first goes on to be compared with other
+    batches, so a window that many documents hold is a row per batch, not per document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = None, np.empty(0, np.uint64)  # windows so far of the seed that the last batch ended in
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -125,21 +140,22 @@ def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
             offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             at = (np.cumsum(size) - size)[row] + offset
             hashes = RollingHash(np.frombuffer(b"".join(parts), np.uint8)).of(at, at + window)
-            of_last = seed[row] == last
-            _, first, group = np.unique(hashes ^ _mixed(seed.view(np.uint64))[row], return_index=True, return_inverse=True)
-            head = first[group]
-            repeated = (key[row] != key[row[head]]) | (start[row] + offset != start[row[head]] + offset[head])
-            repeated |= of_last & np.isin(hashes, seen)
-            now = hashes[seed[row] == seed[-1]]
-            seen, last = np.union1d(seen, now) if seed[-1] == last else np.unique(now), seed[-1]
-            begins = np.flatnonzero(repeated & ~np.append(False, repeated[:-1] & (row[1:] == row[:-1])))
-            ends = np.flatnonzero(repeated & ~np.append(repeated[1:] & (row[1:] == row[:-1]), False))
+            key, start = key[row], start[row] + offset
+            first, known = _first_places(hashes ^ _mixed(seed.view(np.uint64))[row], key, start)
+            begins = np.flatnonzero(known & ~np.append(False, known[:-1] & (row[1:] == row[:-1])))
+            ends = np.flatnonzero(known & ~np.append(known[1:] & (row[1:] == row[:-1]), False))
+            rows = np.append(np.flatnonzero(first), begins)
+            count = np.append(np.ones(np.count_nonzero(first), np.int64), ends - begins + 1)
+            hashes = np.where(known[rows], _place_hash(key[rows], start[rows]), hashes[rows])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[row[begins]]), pa.array((start[row[begins]] + offset[begins]).astype(np.int32)),
-                 pa.array((ends - begins + 1).astype(np.int32))], ["key", "start", "count"])
-
-    sorted_rows = stretches.repartition("seed").sortWithinPartitions("seed", "key", "start")
-    return sorted_rows.mapInArrow(run, "key bigint, start int, count int")
+                [pa.array(seed[row[rows]]), pa.array(hashes.view(np.int64)), pa.array(key[rows]),
+                 pa.array(start[rows].astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(known[rows])],
+                ["seed", "hash", "key", "start", "count", "known"])
+
+    found = stretches.mapInArrow(run, "seed bigint, hash bigint, key bigint, start int, count int, known boolean")
+    place = F.struct("key", "start")
+    earliest = F.min(place).over(Window.partitionBy("seed", "hash"))
+    return found.withColumn("earliest", earliest).where(F.col("known") | (place > F.col("earliest"))).select("key", "start", "count")
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
