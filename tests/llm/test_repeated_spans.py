@@ -48,3 +48,20 @@ def test_edited_copies(spark, window):
     check(df, texts, window)
     twice = {r.doc_id: r.repeats for r in remove_repeats(df.union(df), window).collect()}
     assert {k: bytes(r.kept) for k, r in twice.items()} == {k: v[0] for k, v in plain(texts, window).items()}
+
+
+def test_repeated_rows_and_batches(spark):
+    """Made-up passages between different bytes, in rows that come several times
+    and are read in batches of three."""
+    rng = np.random.default_rng(5)
+    some = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    passage = some(150)
+    texts = {key: some(60) + passage + some(60) for key in range(12)}
+    df = spark.createDataFrame(list(texts.items()) * 5, "doc_id bigint, text string").repartition(3)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = [(r.doc_id, bytes(r.repeats.kept)) for r in remove_repeats(df, 100).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted(found) == sorted((k, v[0]) for k, v in plain(texts, 100).items() for _ in range(5))

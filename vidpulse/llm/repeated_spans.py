@@ -114,7 +114,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
 
 def _stretches(docs: DataFrame, contested: DataFrame, window: int) -> DataFrame:
     """The bytes of contested runs: ``seed``, ``key``, ``start``, ``data``."""
-    wanted = contested.groupBy("key").agg(F.collect_list(F.struct("seed", "start", "count")).alias("runs"))
+    wanted = contested.groupBy("key").agg(F.collect_set(F.struct("seed", "start", "count")).alias("runs"))
     size = F.col("run.count") + (window - 1)
     runs = docs.join(wanted, "key").select("key", F.encode("text", "UTF-8").alias("data"), F.explode("runs").alias("run"))
     return runs.select("run.seed", "key", "run.start", F.substring("data", F.col("run.start") + 1, size).alias("data"))
