@@ -37,9 +37,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    chosen = near_duplicates(docs, shingle=3, distance=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates, one row: the first with the smallest id, or
+    one without an id if no row of the group has one."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    found = near_duplicates(rows.select(place.alias("place"), "text"), shingle=3, distance=2, key="place")
+    chosen = found.where("place.row = component_id.row").select("place.row")
+    return rows.join(chosen, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -192,8 +192,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, key: str = "doc_id", text
     occurred before is repeated as a whole; where only the seed did, its windows are
     compared one by one. Null, empty and short texts stay as they are. Repeated rows
     with the same key count as one document, and each keeps what the one would keep.
+    Documents without a key come after all others, equal texts as one document.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
+    last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2)
+    number = F.coalesce(F.col(key).cast("bigint"), last)
+    rows = docs.select(number.alias("key"), F.col(text).alias("text"))
     by_seed, place = Window.partitionBy("seed"), F.struct("key", "start")
     equal = by_seed.orderBy("covered").rangeBetween(Window.currentRow, Window.currentRow)
     runs = _runs(rows, window).repartition("seed").withColumn("repeated", F.col("known") | (place > F.min(place).over(equal)))
@@ -203,7 +206,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, key: str = "doc_id", text
     spans = found.where("repeated").select("key", "start", "count").union(windows).groupBy("key").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("count") + (window - 1)).alias("ends"))
     spans = spans.select(F.struct("key", "starts", "ends").alias("spans"))
-    joined = docs.join(spans, F.col(key).cast("bigint") == F.col("spans.key"), "left")
+    joined = docs.join(spans, number == F.col("spans.key"), "left")
     cut = F.arrow_udf(_cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return joined.withColumn(result, cut(text, "spans.starts", "spans.ends")).drop("spans")
 
