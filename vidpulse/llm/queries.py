@@ -17,6 +17,7 @@ from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.quality_rules import judge_quality
 from vidpulse.llm.repeated_spans import remove_repeats
 from vidpulse.llm.sharding import deal_into_shards
+from vidpulse.llm.source_divergence import audit_sources
 from vidpulse.llm.token_counts import count_tokens
 from vidpulse.llm.toxicity import score_toxicity
 from vidpulse.llm.vector_search import nearest_vectors
@@ -108,3 +109,8 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compare_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and by which words."""
+    return audit_sources(_table(spark, tables, "documents"))
