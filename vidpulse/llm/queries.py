@@ -15,6 +15,7 @@ from vidpulse.llm.packing import pack_sequences
 from vidpulse.llm.personal_data import PATTERNS, find_personal_data, record
 from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.quality_rules import judge_quality
+from vidpulse.llm.repeated_passages import remove_known_passages
 from vidpulse.llm.repeated_spans import remove_repeats
 from vidpulse.llm.sharding import deal_into_shards
 from vidpulse.llm.source_divergence import audit_sources
@@ -114,3 +115,9 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
 def compare_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Which sources of a language differ most in their words, and by which words."""
     return audit_sources(_table(spark, tables, "documents"))
+
+
+def remove_known_words(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without passages of 13 words that an earlier one has."""
+    found = remove_known_passages(_table(spark, tables, "documents"), 13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,69 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.llm.sampling import BASE, BYTE_VALUES, RollingHash, mixed, sampled_runs
 from vidpulse.llm.storage import written
 from vidpulse.llm.words import text_blocks
 
-#: Bytes whose hash decides where suffixes are sampled.
-SEED_BYTES = 20
-BASE = 0x9E3779B97F4A7C15
-BYTE_VALUES = np.random.default_rng(0).integers(1, 2**63, 256, dtype=np.uint64)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    for shift in (32, 29):
-        x = (x ^ x >> np.uint64(shift)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-class RollingHash:
-    """64-bit hashes of any stretches of a run of bytes, from one cumulative sum."""
-
-    def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, BASE, np.uint64)
-        powers[0] = 1
-        self.inverse = np.full(len(data) + 1, pow(BASE, -1, 1 << 64), np.uint64)
-        self.inverse[0] = 1
-        np.cumprod(powers, out=powers)
-        np.cumprod(self.inverse, out=self.inverse)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers[:-1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
-
-
-def sampled_suffixes(data: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts that share their sampled suffix.
-
-    Each window of ``window`` bytes within a document samples the suffix at its
-    seed with the smallest hash, the first of equals, so equal windows sample equal
-    suffixes. Returns for each run its first window, the number of windows, the
-    hash of the seed and the hash of all bytes that the windows cover.
-    """
-    reach = window - SEED_BYTES + 1
-    if len(data) < window:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
-    hashes = RollingHash(data)
-    seeds = hashes.of(slice(0, len(data) - SEED_BYTES + 1), slice(SEED_BYTES, None))
-    least = seeds & np.uint64(0xFFFFFFFF00000000) | np.arange(len(seeds), dtype=np.uint64)
-    width = 1
-    while 2 * width <= reach:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < reach:
-        least = np.minimum(least[:width - reach], least[reach - width:])
-    sampled = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    ends = np.cumsum(lengths)
-    outside = np.zeros(len(data) + 1, np.int8)  # windows that would reach over the end of their document
-    np.add.at(outside, np.maximum(ends - window + 1, ends - lengths), 1)
-    np.add.at(outside, ends, -1)
-    sampled[np.cumsum(outside[:len(sampled)], dtype=np.int8) > 0] = -1
-    first = np.flatnonzero(np.diff(sampled, prepend=-1))
-    count = np.diff(np.append(first, len(sampled)))
-    first, count = first[sampled[first] >= 0], count[sampled[first] >= 0]
-    return first, count, seeds[sampled[first]], hashes.of(first, first + count + window - 1)
-
 
 def _first_places(hashes: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows are the first with their hash by ``key`` and ``start``, and which
@@ -86,7 +27,7 @@ def _first_places(hashes: np.ndarray, key: np.ndarray, start: np.ndarray) -> tup
 
 
 def _place_hash(key: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return _mixed(key.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64))
+    return mixed(key.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64))
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
@@ -99,7 +40,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
         for keys, texts in text_blocks(batches):
             parts = [t.encode() for t in texts]
             lengths = np.array([len(p) for p in parts])
-            first, count, seed, covered = sampled_suffixes(np.frombuffer(b"".join(parts), np.uint8), lengths, window)
+            first, count, seed, covered = sampled_runs(BYTE_VALUES[np.frombuffer(b"".join(parts), np.uint8)], lengths, window)
             doc = np.searchsorted(np.cumsum(lengths), first, side="right")
             start, key = first - (np.cumsum(lengths) - lengths)[doc], np.array(keys, np.int64)[doc]
             _, known = _first_places(covered, key, start)
@@ -139,9 +80,9 @@ def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
             row = np.repeat(np.arange(len(parts)), windows)
             offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             at = (np.cumsum(size) - size)[row] + offset
-            hashes = RollingHash(np.frombuffer(b"".join(parts), np.uint8)).of(at, at + window)
+            hashes = RollingHash(BYTE_VALUES[np.frombuffer(b"".join(parts), np.uint8)]).of(at, at + window)
             key, start = key[row], start[row] + offset
-            first, known = _first_places(hashes ^ _mixed(seed.view(np.uint64))[row], key, start)
+            first, known = _first_places(hashes ^ mixed(seed.view(np.uint64))[row], key, start)
             begins = np.flatnonzero(known & ~np.append(False, known[:-1] & (row[1:] == row[:-1])))
             ends = np.flatnonzero(known & ~np.append(known[1:] & (row[1:] == row[:-1]), False))
             rows = np.append(np.flatnonzero(first), begins)
