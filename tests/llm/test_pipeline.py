@@ -1,15 +1,21 @@
 """The whole pipeline on odd documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
+#: Further columns with the names of what the stages add.
+CLASHING = ["spans", "row", "kept", "personal", "repeats", "given", "a.b"]
+
 
 def test_stages(spark, docs, small_root):
-    kept = docs.withColumnRenamed("size", "lang")
+    kept = docs.withColumnRenamed("size", "lang").select("*", *(F.lit(f"own {c}").alias(c) for c in CLASHING))
     rows = {r.doc_id for r in docs.collect()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, kept = kept, stage(spark, kept, small_root)
         assert kept.columns == before.columns
     found = {r.doc_id: r.text for r in kept.collect()}
+    assert all(r[c] == f"own {c}" for r in kept.collect() for c in CLASHING)
     assert found.keys() <= rows and 130 in found and 140 not in found and 0 not in found
     assert {r.doc_id for r in corpus_pipeline.pack(spark, kept, small_root).collect()} == found.keys()
 

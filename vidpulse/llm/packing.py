@@ -24,8 +24,6 @@ K1, B = 1.2, 0.75  # the usual constants of BM25
 TELLING = 0.1
 #: Random orders of all terms by which documents are sorted.
 ORDERS = 4
-#: Characters of text that a task codes at once.
-TEXT_CHARACTERS = 3_000_000
 
 
 class DroppedSpaceTable(WordTable):
@@ -151,14 +149,14 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
     return np.cumsum([0, *sizes])
 
 
-def _coded(docs: DataFrame, tokenizer: bytes, end_id: int, known_words: int, key: str, text: str) -> DataFrame:
+def _coded(docs: DataFrame, tokenizer: bytes, end_id: int, known_words: int, characters: int, key: str, text: str) -> DataFrame:
     """``key`` and packed ``ids`` of all documents."""
     shared = DroppedSpaceTable.shared(docs.sparkSession, tokenizer, limit=known_words)
     kind = to_arrow_type(docs.schema[key].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared()
-        for keys, texts in text_blocks(batches, TEXT_CHARACTERS):
+        for keys, texts in text_blocks(batches, characters):
             ids, lengths = table.ids(texts, end_id)
             bounds = np.append(0, 4 * np.cumsum(lengths)).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
@@ -224,10 +222,12 @@ def _token_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tu
 
 
 def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096,
-                   block_tokens: int = 2_000_000, known_words: int = 150_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+                   block_tokens: int = 2_000_000, known_words: int = 150_000,
+                   text_characters: int = 3_000_000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack the token ids of all documents into sequences of ``window`` tokens.
 
-    A worker remembers the ids of ``known_words`` words, at about 250 bytes each.
+    A worker remembers the ids of ``known_words`` words, at about 250 bytes each, and codes
+    ``text_characters`` characters at once, at about 40 bytes each.
     The coded documents of the whole corpus are sorted by telling terms, so that
     related ones meet wherever they came from, and cut into blocks of about
     ``block_tokens`` tokens with one shard of a BM25 index each. The document that
@@ -242,7 +242,7 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
     document ends with ``end_id``, so a null or empty text is a piece of one token.
     The tokenizer must drop white space and never join words across a space.
     """
-    coded = _coded(docs, tokenizer, end_id, known_words, key, text)
+    coded = _coded(docs, tokenizer, end_id, known_words, text_characters, key, text)
     coded = written(coded.withColumn("row", F.monotonically_increasing_id()), "coded-documents")
     names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 

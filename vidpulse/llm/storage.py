@@ -11,7 +11,13 @@ from vidpulse.session import shared_dir
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back, so
-    that later steps don't compute it again, also after a lost executor."""
-    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    that later steps don't compute it again, also after a lost executor.
+
+    Executors keep the shuffle files of a finished step until the driver's JVM has
+    collected its objects, which can take long; asking for that frees the disk now.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
