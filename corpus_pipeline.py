@@ -22,44 +22,53 @@ from vidpulse.llm.storage import written
 from vidpulse.llm.words import tokenizer_file
 
 
-def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``columns`` of the documents with another text, and its length if they have one."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
-    return docs.select(*columns)
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all columns but the text as one struct, so that names
+    of results never meet names of further columns."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("given"))
+
+
+def _restored(docs: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The ``columns`` set aside, with another text and its length if one is given."""
+    if text is not None:
+        docs = docs.withColumn("text", text)
+    own = {c: F.col("text") if c == "text" else F.col(f"given.`{c}`") for c in columns}
+    if text is not None and "n_chars" in columns:
+        own["n_chars"] = F.length("text").cast("bigint")
+    return docs.select(*(value.alias(c) for c, value in own.items()))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the base check and the learned rules."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return judge_quality(docs, labels).where("kept").select(*docs.columns)
+    return _restored(judge_quality(_set_aside(docs), labels).where("kept"), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of each group of near-duplicates, one row: the first with the smallest id, or
     one without an id if no row of the group has one."""
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = written(_set_aside(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     found = near_duplicates(rows.select(place.alias("place"), "text"), shingle=3, distance=2, key="place")
     chosen = found.where("place.row = component_id.row").select("place.row")
-    return rows.join(chosen, "row", "left_semi").select(*docs.columns)
+    return _restored(rows.join(chosen, "row", "left_semi"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without passages of 100 bytes or more that came earlier."""
-    return _with_text(remove_repeats(docs, 100), readable("repeats.kept"), docs.columns)
+    return _restored(remove_repeats(_set_aside(docs), 100), docs.columns, readable("repeats.kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with the kind of each piece of personal data in its place."""
     spans = F.concat("personal.checked", "personal.added")
-    return _with_text(find_personal_data(docs), mask_spans(F.col("text"), spans), docs.columns)
+    return _restored(find_personal_data(_set_aside(docs)), docs.columns, mask_spans(F.col("text"), spans))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of all documents, packed into training sequences."""
-    return pack_sequences(docs, tokenizer_file(WORD_MODEL), END_ID, TOKEN_LIMIT)
+    return pack_sequences(docs, tokenizer_file(WORD_MODEL), END_ID, TOKEN_LIMIT, text_characters=1_000_000)
 
 
 STAGES = [
