@@ -52,7 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     directory = tempfile.mkdtemp(prefix="vidpulse-")
     sc.setCheckpointDir(directory)
-    spark.conf.set("spark.checkpoint.dir", directory)
     return directory
 
 
