@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.sampling import BYTE_VALUES, RollingHash, sampled_runs
-from vidpulse.llm.storage import written
+from vidpulse.llm.storage import free_shuffles, written
 from vidpulse.llm.words import text_blocks
 
 #: Words of reference passages in one automaton.
@@ -236,6 +236,7 @@ def remove_known_passages(docs: DataFrame, window: int = 13, key: str = "doc_id"
     number = F.coalesce(F.col(key).cast("bigint"), last)
     rows = docs.select(number.alias("key"), F.col(text).alias("text"))
     passages = written(_passages(rows, _places(_seeds(rows, window)), window), "shared-passages")
+    free_shuffles(docs.sparkSession)
     matches = written(_matches(passages, window), "passage-matches")
     others = matches.where("digest is not null")
     firsts = others.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("most")).where("most > first")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.llm.sampling import BASE, BYTE_VALUES, RollingHash, mixed, sampled_runs
-from vidpulse.llm.storage import written
+from vidpulse.llm.storage import free_shuffles, written
 from vidpulse.llm.words import text_blocks
 
 
@@ -143,7 +143,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, key: str = "doc_id", text
     runs = _runs(rows, window).repartition("seed").withColumn("repeated", F.col("known") | (place > F.min(place).over(equal)))
     runs = runs.withColumn("shared", F.min("covered").over(by_seed) != F.max("covered").over(by_seed))
     found = written(runs.where("repeated or shared").select("seed", "key", "start", "count", "repeated"), "repeated-runs")
+    free_shuffles(docs.sparkSession)
     windows = written(_repeated_windows(_stretches(rows, found.where("not repeated"), window), window), "repeated-windows")
+    free_shuffles(docs.sparkSession)
     spans = found.where("repeated").select("key", "start", "count").union(windows).groupBy("key").agg(
         F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("count") + (window - 1)).alias("ends"))
     spans = spans.select(F.struct("key", "starts", "ends").alias("spans"))

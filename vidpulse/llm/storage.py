@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import gc
+import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.session import shared_dir
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back, so
-    that later steps don't compute it again, also after a lost executor.
+    that later steps don't compute it again, also after a lost executor."""
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    Executors keep the shuffle files of a finished step until the driver's JVM has
-    collected its objects, which can take long; asking for that frees the disk now.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps that are written.
+
+    They keep these until the garbage collector of Spark's driver finds that nothing
+    refers to a step's plan any more, which can take half an hour. Listeners of the
+    session still hold the plan for a moment after a query ends, hence the pauses.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    for _ in range(2):
+        time.sleep(0.7)
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
