@@ -9,7 +9,6 @@ import sys
 from pyspark.sql import SparkSession
 from vidpulse.session import saved, shared_dir
 spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
-spark.sparkContext._conf.remove("spark.checkpoint.dir")
 spark.conf.get = lambda key, default=None: default
 assert shared_dir(spark) == shared_dir(spark)
 assert saved(spark.range(3), "numbers").count() == 3
