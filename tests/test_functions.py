@@ -94,3 +94,23 @@ def test_t_p_values():
     assert math.isclose(t_two_sided_p(2.0, 10), 0.07338803477074, rel_tol=1e-9)
     assert math.isclose(t_two_sided_p(0.0, 5), 1.0)
     assert t_two_sided_p(50.0, 1000) < 1e-200
+
+
+def test_relative_dates(spark):
+    from vidpulse.functions.times import relative_date
+
+    cases = [("1 month ago", "2025-03-31 10:00:00", "2025-02-28"), ("1 year ago (edited)", "2024-02-29 00:00:00", "2023-02-28"),
+             (" 12 MONTHS ago\t", "2025-02-28 00:00:00", "2024-02-28"), ("1 hour ago", "2025-01-01 00:59:59", "2024-12-31"),
+             ("0 seconds ago", "2025-01-01 00:00:00", "2025-01-01"), ("2 weeks ago (Edited)", "2025-01-10 05:00:00", "2024-12-27"),
+             ("ago", "2025-01-01 00:00:00", None), ("3 fortnights ago", "2025-01-01 00:00:00", None), (None, "2025-01-01 00:00:00", None)]
+    df = spark.createDataFrame(cases, "time string, seen string, day string")
+    found = df.select("day", relative_date("time", F.col("seen").cast("timestamp")).cast("string").alias("found")).collect()
+    assert all(r.day == r.found for r in found), found
+
+
+def test_short_counts(spark):
+    from vidpulse.functions.numeric import parse_short_count
+
+    cases = {"17": 17, "1.2K": 1200, "3m": 3_000_000, "": 0, "many": 0, " 0 ": 0, "1.234k": 1234, "-5": 0}
+    df = spark.createDataFrame(list(cases.items()), "votes string, n long")
+    assert df.where(parse_short_count("votes") != F.col("n")).count() == 0

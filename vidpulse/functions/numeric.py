@@ -40,3 +40,12 @@ def is_missing_text(c: str | Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, null when den is 0 or either side is null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def parse_short_count(c: str | Column) -> Column:
+    """A count as a page shows it (``17``, ``1.2K``, ``3M``, in either case); 0 for anything else."""
+    text = F.upper(trim_ws(c))
+    number = F.regexp_extract(text, r"^([0-9]+(\.[0-9]+)?[KM]|[0-9]+)$", 1)
+    factor = F.when(number.endswith("K"), 1000).when(number.endswith("M"), 1_000_000).otherwise(1)
+    value = F.rtrim(number, F.lit("KM")).try_cast("decimal(24,6)") * factor
+    return F.coalesce(F.round(value).try_cast("bigint"), F.lit(0).cast("bigint"))

@@ -62,3 +62,22 @@ def month_of(epoch: Column) -> Column:
 def calendar_parts(c: str | Column) -> list[Column]:
     e = upload_epoch(col_of(c))
     return [hour_of(e).alias("hour"), weekday_of(e).alias("weekday"), month_of(e).alias("month")]
+
+
+#: Seconds in each unit of a relative time that has a fixed length.
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+RELATIVE_TIME = r"(?i)^([0-9]{1,9}) (second|minute|hour|day|week|month|year)s? ago( \(edited\))?$"
+
+
+def relative_date(c: str | Column, seen: str | Column) -> Column:
+    """The UTC date of a time such as ``3 months ago (edited)``, counted back from the
+    timestamp ``seen``. Months and years are calendar ones: a day that the month lacks
+    becomes its last. Null if the text has another form."""
+    text, now = trim_ws(c), F.unix_seconds(seen)
+    n = F.regexp_extract(text, RELATIVE_TIME, 1).try_cast("bigint")
+    unit = F.lower(F.regexp_extract(text, RELATIVE_TIME, 2))
+    date = lambda epoch: F.date_from_unix_date(F.floor(epoch / 86400).cast("int"))
+    months = F.when(unit == "month", n).when(unit == "year", n * 12)
+    seconds = F.create_map(*[F.lit(x) for pair in UNIT_SECONDS.items() for x in pair])[unit]
+    reach = F.when(months <= 12 * 9999, months.cast("int"))
+    return F.when(months.isNull(), date(now - n * seconds)).otherwise(F.add_months(date(now), -reach))
