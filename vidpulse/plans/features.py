@@ -213,13 +213,17 @@ def sample_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -
 
 
 # Feature tiers by name; the target and columns derived from it are never allowed.
+_COMMENT_FEATURES = ["avg_compound", "avg_pos", "avg_neg", "comment_sample_size", "no_comments", "view_like_ratio", "age"]
+_COUNTS, _LOG_COUNTS = ["view_count", "likes", "comment_count"], ["log_view_count", "log_likes", "log_comment_count"]
 FEATURE_TIERS = {
-    "tier2_linear": ["log_view_count", "log_likes", "log_comment_count", "avg_compound", "avg_pos",
-                     "avg_neg", "comment_sample_size", "no_comments", "view_like_ratio", "age"],
-    "tier1_essential": ["view_count", "likes", "comment_count"],
+    "tier1_essential": _COUNTS,
+    "tier2_linear": _LOG_COUNTS + _COMMENT_FEATURES,
+    "tier2_tree_based": _COUNTS + _COMMENT_FEATURES,
+    "tier3_linear": [*_LOG_COUNTS, *_COMMENT_FEATURES, "avg_neu", "desc_lang"],
+    "tier3_tree_based": [*_COUNTS, *_COMMENT_FEATURES, "avg_neu", "desc_lang"],
 }
 TARGET_DERIVED = ("dislikes", "log_dislikes", "percentage_dislikes", "like_dislike_score",
-                  "view_dislike_ratio", "dislike_like_ratio", "ld_score_ohe")
+                  "view_dislike_ratio", "dislike_like_ratio", "ld_score_ohe", "log_percentage_dislikes")
 
 
 def project_tier(table: DataFrame, tier: list[str], target: str = "log_dislikes") -> DataFrame:
@@ -234,7 +238,11 @@ def select_feature_tier(spark: SparkSession, root: str, tier: str = "tier2_linea
     """The model table projected on a named feature tier."""
     if tier not in FEATURE_TIERS:
         raise ValueError(f"unknown feature tier {tier}")
-    return project_tier(build_model_table(spark, root), FEATURE_TIERS[tier])
+    table = build_model_table(spark, root)
+    if "desc_lang" in FEATURE_TIERS[tier]:
+        from vidpulse.plans.text import detect_description_language
+        table = table.join(detect_description_language(spark, root).select("video_id", "desc_lang"), "video_id", "left")
+    return project_tier(table, FEATURE_TIERS[tier])
 
 
 SELECT_FEATURE_TIER_SQL = with_ctes(*_MODEL_CTES) + """

@@ -67,22 +67,28 @@ def fit_linear(spark: SparkSession, root: str) -> DataFrame:
     return _frame(spark, _coefficient_rows(model), "feature string, coefficient double, abs_share double")
 
 
-def tune_ridge(spark: SparkSession, root: str) -> DataFrame:
-    """Ridge over a decade grid of penalties; the first lowest validation MSE wins.
-    One aggregate per split serves every penalty."""
-    s = with_chronological_split(spark, root)
+def ridge_path(s: DataFrame) -> tuple[list[dict], LIN.LinearModel]:
+    """Errors of ridge models over a decade grid of penalties, and the model with the
+    lowest validation MSE (the first of equals). One aggregate per split serves every penalty."""
     std = PP.fit_standardizer(split_rows(s, "train"), LINEAR_FEATURES)
     grams = LIN.gram(s, PP.standardized_exprs(std), F.col(TARGET), by="split")
     g, b, _, _ = grams["train"]
-    out = []
+    out, weights = [], []
     for a in RIDGE_ALPHAS:
         w = LIN.solve(g, b, a)
+        weights.append(w)
         val = LIN.mse_from_gram(*grams["validation"], w) if "validation" in grams else None
         test = LIN.mse_from_gram(*grams["test"], w) if "test" in grams else None
         out.append({"alpha": a, "val_mse": val, "test_mse": test})
     best = min(range(len(out)), key=lambda i: (float("inf") if out[i]["val_mse"] is None else out[i]["val_mse"], i))
     for i, r in enumerate(out):
         r["best"] = i == best
+    return out, LIN.LinearModel(LINEAR_FEATURES, std, weights[best][:-1], weights[best][-1], metrics={"path": out})
+
+
+def tune_ridge(spark: SparkSession, root: str) -> DataFrame:
+    """Validation and test error of a ridge model for each penalty, and which is best."""
+    out, _ = ridge_path(with_chronological_split(spark, root))
     return _frame(spark, out, "alpha double, val_mse double, test_mse double, best boolean")
 
 
