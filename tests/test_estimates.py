@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidpulse.operators import linear
-from vidpulse.plans.estimates import estimate_dislikes, estimate_hidden_dislikes, estimate_inputs
-from vidpulse.plans.training import LINEAR_FEATURES
+from vidpulse.plans.estimates import (RangeModel, estimate_dislikes, estimate_hidden_dislikes, estimate_inputs, fit_ranges,
+                                      predict_dislike_ranges)
+from vidpulse.plans.training import BOOSTED_FEATURES, LINEAR_FEATURES, with_chronological_split
 
 
 def r2(rows):
@@ -46,3 +47,27 @@ def test_all_counts_hidden(spark, small_root):
     hidden = inputs.withColumn("dislikes", F.lit(None).cast("long"))
     assert {r.estimated_dislikes for r in estimate_dislikes(hidden, features)[0].collect()} == {0.0}
     assert estimate_dislikes(inputs.limit(0), features)[0].count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_ranges_hold_nine_in_ten(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = with_chronological_split(spark, root).select("video_id", "split", "dislikes", "log_dislikes").toPandas()
+    found = predict_dislike_ranges(spark, root).toPandas()
+    test = rows[rows.split == "test"].merge(found, on="video_id", how="outer")
+    assert test.notna().all(axis=None) and np.isfinite(test.upper_dislikes).all()
+    assert ((0 <= test.lower_dislikes) & (test.lower_dislikes <= test.upper_dislikes)).all()
+    slack = 1 / math.sqrt((rows.split == "validation").sum())
+    assert 0.85 - slack <= test.dislikes.between(test.lower_dislikes, test.upper_dislikes).mean() <= 0.95 + slack
+    low, high = np.quantile(rows[rows.split == "train"].log_dislikes, [0.05, 0.95])
+    assert np.median(np.log1p(test.upper_dislikes) - np.log1p(test.lower_dislikes)) <= 0.75 * (high - low)
+
+
+def test_ranges_ignore_dislikes_of_test_rows(spark, small_root, tmp_path):
+    rows = with_chronological_split(spark, small_root)
+    model = fit_ranges(rows, BOOSTED_FEATURES)
+    changed = rows.withColumn("log_dislikes", F.when(F.col("split") == "test", 50.0).otherwise(F.col("log_dislikes")))
+    bounds = lambda m: np.array(rows.orderBy("video_id").select(*m.bounds()).collect())
+    np.testing.assert_allclose(bounds(fit_ranges(changed, BOOSTED_FEATURES)), bounds(model), rtol=1e-6)
+    model.save(spark, str(tmp_path / "model"))
+    np.testing.assert_allclose(bounds(RangeModel.load(spark, str(tmp_path / "model"))), bounds(model))

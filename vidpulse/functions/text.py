@@ -47,3 +47,9 @@ def social_text(c: str | Column) -> Column:
 def code_points(c: str | Column) -> Column:
     """Number of Unicode code points; null counts as 0."""
     return F.length(F.coalesce(col_of(c), F.lit(""))).cast("int")
+
+
+def spoken_words(c: str | Column) -> Column:
+    """The runs of letters in lower case, without mentions and links; none for null."""
+    spoken = F.regexp_replace(col_of(c), r"(?i)(?<![^ \t\n\r])(@|http)[^ \t\n\r]*", "")
+    return F.coalesce(F.transform(F.regexp_extract_all(spoken, F.lit(r"\p{L}+"), F.lit(0)), F.lower), F.array().cast("array<string>"))

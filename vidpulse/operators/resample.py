@@ -1,63 +1,69 @@
-"""Oversampling of rare target ranges for regression (after Branco, Torgo and
-Ribeiro, 2017), without an all-pairs neighbour search.
-
-Rows whose target lies in the lower or upper tail are rare. Inside each tail
-rows are ordered by target; each rare row is paired with one of its next
-``k`` rows in that order (a near neighbour in target space), found by an
-equi-join on positions, and a synthetic row is interpolated between them with
-a seeded weight. A row without a following neighbour gets Gaussian noise of
-``pert`` standard deviations instead. Randomness comes from hashes of the key
-and the seed, so results do not depend on partitioning.
+"""Oversampling of rare target ranges for regression (after Torgo, Ribeiro,
+Pfahringer and Branco, 2013): synthetic rows lie between a rare row and one of the
+rare rows most like it.
+
+Randomness comes from hashes of the key and the seed, so results do not depend on
+partitioning.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidpulse.operators.ordering import exact_quantiles, position_within
+from vidpulse.operators.neighbours import nearest_rows
+from vidpulse.operators.ordering import exact_quantiles, seeded_key
+from vidpulse.operators.preprocess import fit_standardizer, impute_exprs, standardized_exprs
 
 
-def _uniform(seed: int, *cols: Column) -> Column:
+def _uniform(seed: int, *cols: str) -> Column:
     """A repeatable uniform number in (0, 1) from the hash of the columns."""
-    h = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30))
-    return (h.cast("double") + 0.5) / float(1 << 30)
+    return (F.pmod(seeded_key(seed, *cols), F.lit(1 << 30)).cast("double") + 0.5) / float(1 << 30)
+
+
+def between_neighbours(rare: DataFrame, key: str, standard: dict, target: str, k: int = 5, per_row: int = 1,
+                       whole: Sequence[str] = (), seed: int = 42) -> DataFrame:
+    """``per_row`` synthetic rows for each row of ``rare``, at a random place between it
+    and one of its ``k`` nearest rows by the features of ``standard``, a fitted
+    standardiser.
+
+    Missing features take their fills. Features in ``whole`` can't lie between two
+    values, so they are those of the nearer parent. ``parent`` and ``neighbour`` name
+    both parents. A row alone in ``rare`` has no neighbour and yields nothing.
+    """
+    filled = impute_exprs(standard["imputer"])
+    near = nearest_rows(rare.select(key, *(c.alias(f) for f, c in standardized_exprs(standard).items())), key, standard["features"], k)
+    parents = near.where(F.size("neighbours") > 0).select(
+        F.col(key).alias("parent"), "neighbours", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("copy"))
+    parents = parents.select("parent", "copy", _uniform(seed + 1, "parent", "copy").alias("way"), F.get(
+        "neighbours", F.floor(_uniform(seed, "parent", "copy") * F.size("neighbours")).cast("int")).alias("neighbour"))
+    values = F.struct(F.col(target).cast("double").alias(target), *(c.alias(f) for f, c in filled.items()))
+    pairs = parents.join(rare.select(F.col(key).alias("parent"), values.alias("a")), "parent").join(
+        rare.select(F.col(key).alias("neighbour"), values.alias("b")), "neighbour")
+
+    def between(name: str) -> Column:
+        a, b = F.col("a")[name], F.col("b")[name]
+        return F.when(F.col("way") < 0.5, a).otherwise(b) if name in whole else a + F.col("way") * (b - a)
+
+    return pairs.select(F.concat(F.col("parent").cast("string"), F.lit("#s"), "copy").alias(key),
+                        *(between(f).alias(f) for f in [*filled, target]), "parent", "neighbour", F.lit(True).alias("synthetic"))
+
+
+def with_synthetic(df: DataFrame, synthetic: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
+    """``df`` with the synthetic rows added; its own rows have no parents."""
+    numbers = [F.col(c).cast("double").alias(c) for c in [*features, target]]
+    return df.select(F.col(key).cast("string").alias(key), *numbers, F.lit(False).alias("synthetic")).unionByName(
+        synthetic, allowMissingColumns=True)
 
 
 def oversample_rare(df: DataFrame, key: str, features: Sequence[str], target: str, tail: float = 0.1,
-                    k: int = 5, per_row: int = 1, pert: float = 0.02, seed: int = 42) -> DataFrame:
-    """Originals plus synthetic rows for the rare tails, with a ``synthetic`` flag."""
-    q = {r["p"]: r["value"] for r in exact_quantiles(df, [], target, [tail, 1 - tail]).collect()}
-    lo, hi = q[tail], q[1 - tail]
-    rare = df.withColumn("_side", F.when(F.col(target) <= lo, "low").when(F.col(target) >= hi, "high")) \
-        .filter(F.col("_side").isNotNull())
-    ranked = position_within(rare, ["_side"], [target, key], "_pos")
-    reps = ranked.select("*", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_rep"))
-    step = (F.floor(_uniform(seed, F.col(key), F.col("_rep")) * k) + 1).cast("bigint")
-    reps = reps.withColumn("_npos", F.col("_pos") + step)
-    nb = ranked.select(F.col("_side"), F.col("_pos").alias("_npos"), F.col(target).alias("_n_t"),
-                       *[F.col(f).alias(f"_n_{f}") for f in features])
-    paired = reps.join(nb, ["_side", "_npos"], "left")
-    stds = df.agg(*[F.stddev_samp(f).alias(f) for f in features]).first()
-    u = _uniform(seed + 1, F.col(key), F.col("_rep"))
-    has = F.col("_n_t").isNotNull()
-
-    def normal(i: int) -> Column:
-        u1 = _uniform(seed + 2 + 2 * i, F.col(key), F.col("_rep"))
-        u2 = _uniform(seed + 3 + 2 * i, F.col(key), F.col("_rep"))
-        return F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * u2)
-
-    cols = [F.concat(F.col(key).cast("string"), F.lit("#s"), F.col("_rep").cast("string")).alias(key)]
-    for i, f in enumerate(features):
-        x, nx = F.col(f).cast("double"), F.col(f"_n_{f}").cast("double")
-        noise = x + F.lit(pert * float(stds[f] or 0.0)) * normal(i)
-        cols.append(F.when(has & x.isNotNull() & nx.isNotNull(), x + u * (nx - x)).otherwise(noise).alias(f))
-    t = F.col(target).cast("double")
-    cols.append(F.when(has, t + u * (F.col("_n_t") - t)).otherwise(t).alias(target))
-    synthetic = paired.select(*cols).withColumn("synthetic", F.lit(True))
-    original = df.select(F.col(key).cast("string").alias(key), *[F.col(f).cast("double").alias(f) for f in features],
-                         F.col(target).cast("double").alias(target)).withColumn("synthetic", F.lit(False))
-    return original.unionByName(synthetic)
+                    k: int = 5, per_row: int = 1, whole: Sequence[str] = (), seed: int = 42) -> DataFrame:
+    """Originals plus synthetic rows inside the lowest and the highest ``tail`` of the
+    target, with a ``synthetic`` flag and both parents."""
+    limits = {r["p"]: r["value"] for r in exact_quantiles(df, [], target, [tail, 1 - tail]).collect()}
+    standard = fit_standardizer(df, features)
+    sides = [F.col(target) <= limits.get(tail), (F.col(target) >= limits.get(1 - tail)) & (F.col(target) > limits.get(tail))]
+    low, high = (between_neighbours(df.where(side), key, standard, target, k, per_row, whole, seed) for side in sides)
+    return with_synthetic(df, low.unionByName(high), key, features, target)

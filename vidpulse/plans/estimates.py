@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions.ids import trim_ws
 from vidpulse.operators import linear
 from vidpulse.operators.clean import combine_metadata_shards, current_videos
 from vidpulse.operators.features import add_model_columns
-from vidpulse.operators.ordering import seeded_key
-from vidpulse.operators.preprocess import fit_scaler, standardized_exprs
+from vidpulse.operators.ordering import exact_quantiles, seeded_key
+from vidpulse.operators.preprocess import fit_scaler, fit_standardizer, standardized_exprs
 from vidpulse.plans.features import build_video_features
-from vidpulse.plans.training import LINEAR_FEATURES
+from vidpulse.plans.training import BOOSTED_FEATURES, LINEAR_FEATURES, TARGET, split_rows, with_chronological_split
 from vidpulse.session import run_dir
 from vidpulse.sources.tables import load_tables
 
@@ -95,3 +98,61 @@ def estimate_hidden_dislikes(spark: SparkSession, root: str) -> DataFrame:
         model.save(spark, f"{path}/model")
     estimates.write.parquet(f"{path}/estimates")
     return spark.read.parquet(f"{path}/estimates")
+
+
+def fit_least_squares(train: DataFrame, standard: dict, target: Column) -> linear.LinearModel:
+    g, b, _, _ = linear.gram(train, standardized_exprs(standard), target)[None]
+    weights = linear.solve(g, b)
+    return linear.LinearModel(standard["features"], standard, weights[:-1], weights[-1])
+
+
+class RangeModel:
+    """Ranges around the estimates of ``centre``, ``reach`` times as wide as the error
+    that ``spread`` expects for a video; never narrower than ``least`` errors."""
+
+    def __init__(self, centre: linear.LinearModel, spread: linear.LinearModel, least: float, reach: float = 1.0):
+        self.centre, self.spread, self.least, self.reach = centre, spread, least, reach
+
+    def expected_error(self) -> Column:
+        return F.greatest(self.spread.predict_expr(), F.lit(self.least))
+
+    def bounds(self) -> list[Column]:
+        """The lower and upper number of dislikes."""
+        middle, half = self.centre.predict_expr(), self.expected_error() * self.reach
+        return [F.expm1(F.least(F.greatest(edge, F.lit(0.0)), F.lit(HIGHEST_LOG))) for edge in (middle - half, middle + half)]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        model = {"centre": self.centre.to_dict(), "spread": self.spread.to_dict(), "least": self.least, "reach": self.reach}
+        spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RangeModel:
+        model = json.loads(spark.read.text(path).first()[0])
+        return cls(*(linear.LinearModel.from_dict(model[part]) for part in ("centre", "spread")), model["least"], model["reach"])
+
+
+def fit_ranges(rows: DataFrame, features: list[str], share: float = 0.9) -> RangeModel:
+    """Learn ranges that hold ``share`` of later videos. Estimates and their usual errors
+    come from train rows. Validation rows, which these never saw, tell how many usual
+    errors a range has to reach (split conformal prediction)."""
+    train, validation = split_rows(rows, "train"), split_rows(rows, "validation")
+    standard = fit_standardizer(train, features)
+    centre = fit_least_squares(train, standard, F.col(TARGET))
+    error = F.abs(F.col(TARGET) - centre.predict_expr())
+    usual = train.agg(F.avg(error)).first()[0]
+    model = RangeModel(centre, fit_least_squares(train, standard, error), max(usual / 4, 1e-9))
+    n = validation.count()
+    level = min(1.0, math.ceil((n + 1) * share) / n) if n else share
+    seen = (validation if n else train).select((error / model.expected_error()).alias("errors"))
+    model.reach = exact_quantiles(seen, [], "errors", [level]).first().value
+    return model
+
+
+def predict_dislike_ranges(spark: SparkSession, root: str, share: float = 0.9) -> DataFrame:
+    """A range for each test video that holds its dislikes with probability ``share``.
+    The model is saved, so that new videos can be given ranges too."""
+    rows = with_chronological_split(spark, root)
+    model = fit_ranges(rows, BOOSTED_FEATURES, share)
+    model.save(spark, run_dir(spark, "dislike_ranges"))
+    lower, upper = model.bounds()
+    return split_rows(rows, "test").select("video_id", lower.alias("lower_dislikes"), upper.alias("upper_dislikes"))

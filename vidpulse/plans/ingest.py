@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.ids import is_valid_id, trim_ws
 from vidpulse.operators import clean
+from vidpulse.operators.clean import current_videos, drop_comment_headers, normalize_metadata
 from vidpulse.operators.ordering import with_position
 from vidpulse.plans.sqlparts import (
+    CLEAN_COMMENTS_CTE,
     CURRENT_VIDEOS_CTE,
     META_CTE,
     trim_sql,
     with_ctes,
 )
-from vidpulse.sources.tables import load_table
+from vidpulse.session import saved
+from vidpulse.sources.tables import load_table, load_tables
 
 
 def current_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +162,32 @@ q AS (
     CASE WHEN g IS NULL OR g IN ('', 'nan', 'None') THEN 'missing_genre' END], lambda x: x IS NOT NULL) AS reasons
   FROM m)
 SELECT * FROM q WHERE len(reasons) > 0"""
+
+
+def rescrape_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Current videos that still lack comments, comment scores or usable metadata, with
+    what they need and how often their metadata was fetched, written in the order in
+    which the videos were collected. Videos with no comments to fetch need none."""
+    videos, comments, meta = load_tables(spark, root, "videos", "comments", "video_meta")
+    listed = with_position(current_videos(videos, ["video_id", "collected_at", "comment_count"]), ["collected_at", "video_id"])
+    scored = drop_comment_headers(comments).groupBy(trim_ws("video_id").alias("video_id")).agg(
+        F.bool_or(F.col("compound").isNotNull()).alias("scored"))
+    fetched = normalize_metadata(meta).groupBy(trim_ws("video_id").alias("video_id")).agg(
+        F.count("*").alias("attempts"), F.bool_or(F.col("genre").isNotNull() & F.col("duration").isNotNull()).alias("usable"))
+    needs = F.array_compact(F.array(
+        F.when(F.col("scored").isNull() & (F.coalesce("comment_count", F.lit(1)) > 0), "comments"),
+        F.when(~F.col("scored"), "scores"), F.when(~F.coalesce("usable", F.lit(False)), "metadata")))
+    work = listed.join(scored, "video_id", "left").join(fetched, "video_id", "left").select(
+        "video_id", "position", needs.alias("needs"), F.coalesce("attempts", F.lit(0)).alias("attempts"))
+    return saved(work.where(F.size("needs") > 0).orderBy("position"), "worklist")
+
+
+RESCRAPE_WORKLIST_SQL = with_ctes(CURRENT_VIDEOS_CTE, CLEAN_COMMENTS_CTE, META_CTE) + f""",
+p AS (SELECT video_id, comment_count, row_number() OVER (ORDER BY collected_at, video_id) AS position FROM cur),
+c AS (SELECT video_id, count(compound) AS scores FROM clean_comments GROUP BY video_id),
+a AS (SELECT {trim_sql("video_id")} AS video_id, count(*) AS attempts FROM video_meta GROUP BY 1),
+n AS (SELECT p.video_id, position, coalesce(attempts, 0) AS attempts, list_filter([
+    CASE WHEN scores IS NULL AND coalesce(comment_count, 1) > 0 THEN 'comments' END, CASE WHEN scores = 0 THEN 'scores' END,
+    CASE WHEN p.video_id NOT IN (SELECT {trim_sql("video_id")} FROM meta_rows WHERE video_id IS NOT NULL) THEN 'metadata' END],
+    lambda x: x IS NOT NULL) AS needs FROM p LEFT JOIN c USING (video_id) LEFT JOIN a USING (video_id))
+SELECT video_id, position, needs, attempts FROM n WHERE len(needs) > 0"""

@@ -308,11 +308,11 @@ def shapley_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oversample_rare_targets(spark: SparkSession, root: str, per_row: int = 1) -> DataFrame:
-    """Training rows of the chronological split plus synthetic rows for the
-    lowest and highest 10% of log dislikes."""
+    """Training rows of the chronological split plus synthetic rows for the lowest and
+    highest 10% of log dislikes, each between a rare video and one of those most like it."""
     from vidpulse.operators.resample import oversample_rare
     train = split_rows(with_chronological_split(spark, root), "train")
-    return oversample_rare(train, "video_id", LINEAR_FEATURES, TARGET, per_row=per_row)
+    return oversample_rare(train, "video_id", LINEAR_FEATURES, TARGET, per_row=per_row, whole=["no_comments"])
 
 
 def cross_validate_boosted(spark: SparkSession, root: str, k: int = 5, parallelism: int = 5) -> DataFrame:
