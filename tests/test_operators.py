@@ -47,7 +47,7 @@ def test_exact_quantiles_match_numpy(spark, parts):
     df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("cold", None)],
                                "g string, v double")
     probs = [0.0, 0.03, 0.25, 0.5, 0.95, 1.0]
-    got = {(r.g, r.p): (r.n, r.value) for r in O.exact_quantiles(df, ["g"], "v", probs, parts).collect()}
+    got = {(r.g, r.p): (r.n, r.value) for r in O.exact_quantiles(df.repartition(parts), ["g"], "v", probs).collect()}
     assert len(got) == len(values) * len(probs)
     for g, vs in values.items():
         for p in probs:

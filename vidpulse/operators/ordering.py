@@ -58,14 +58,14 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
             .drop("_vp_part", "_vp_local", "_vp_offset"))
 
 
-def _slices(numbered: DataFrame, size: Column) -> DataFrame:
-    """Per group (``_vp_key``) and range: the group's first row there, the sum of
-    ``size`` in earlier ranges and in the whole group. Groups follow each other in
+def _slices(numbered: DataFrame) -> DataFrame:
+    """Per group (``_vp_key``) and range: the group's first row there, and its rows in
+    earlier ranges and in all. Groups follow each other in
     the order, so there are no more slices than groups and ranges together."""
     whole = Window.partitionBy("_vp_key")
     before = whole.orderBy("_vp_part").rowsBetween(Window.unboundedPreceding, -1)
     return numbered.groupBy("_vp_key", "_vp_part").agg(
-        F.min("_vp_local").alias("_vp_first"), F.sum(size).alias("_vp_cnt")).select(
+        F.min("_vp_local").alias("_vp_first"), F.count(F.lit(1)).alias("_vp_cnt")).select(
         "_vp_key", "_vp_part", "_vp_first", F.coalesce(F.sum("_vp_cnt").over(before), F.lit(0)).alias("_vp_before"),
         F.sum("_vp_cnt").over(whole).alias("_vp_n"))
 
@@ -84,7 +84,7 @@ def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[str |
     task gets more rows than a range holds.
     """
     numbered = _numbered(df, [*groups, *_cols(order)], partitions).withColumn("_vp_key", _group_key(groups))
-    return (numbered.join(_slices(numbered, F.lit(1)), ["_vp_key", "_vp_part"])
+    return (numbered.join(_slices(numbered), ["_vp_key", "_vp_part"])
             .withColumn(name, F.col("_vp_before") + F.col("_vp_local") - F.col("_vp_first") + 1)
             .drop("_vp_key", "_vp_part", "_vp_local", "_vp_first", "_vp_before"))
 
@@ -115,34 +115,46 @@ def first_n_per_key(df: DataFrame, key: str, order: Sequence[str | Column], n: i
             .drop("_vp_salt", "_vp_r"))
 
 
-def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
-                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+def _bin(value: str) -> Column:
+    """A bin that never falls as the value grows, about 0.1% of the value wide. It
+    depends on nothing but the value, so every step and every retry agrees on it."""
+    size = F.least(F.coalesce(F.ln(F.abs(value)) * 1024, F.lit(-1e6)), F.lit(1e6)) + 2e6  # the logarithm of 0 is null
+    return F.floor(F.when(F.col(value) < 0, -size).when(F.col(value) == 0, 0).otherwise(size))
+
+
+def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles (position p*(n-1), 0-based) per group.
 
     ``long_df`` holds one value per row; nulls are skipped. Returns
     ``groups + [p, n, value]`` where ``p`` is the probability.
 
-    Equal values are counted before anything is sorted, so a value that most rows
-    share is one row. The distinct values are sorted over range partitions, and
-    running counts tell which of them stand at the positions of each quantile.
+    Equal values are counted first, so a value that most rows share is one row. Counts
+    per bin of near values then tell which few bins hold the quantiles, and only the
+    values in these are put in order.
     """
     groups = list(groups)
     counted = (long_df.select(*groups, F.col(value).cast("double").alias("_vp_v")).where("_vp_v IS NOT NULL")
-               .groupBy(*groups, "_vp_v").agg(F.count(F.lit(1)).alias("_vp_c")))
-    numbered = _numbered(counted, [*groups, "_vp_v"], partitions).withColumn("_vp_key", _group_key(groups))
-    upto = F.sum("_vp_c").over(Window.partitionBy("_vp_key", "_vp_part").orderBy("_vp_local"))
-    placed = numbered.withColumn("_vp_upto", upto).join(_slices(numbered, F.col("_vp_c")), ["_vp_key", "_vp_part"])
-    end = F.col("_vp_before") + F.col("_vp_upto")
-    start = end - F.col("_vp_c")
-
-    def place(p: float) -> Column:
-        at = F.lit(float(p)) * (F.col("_vp_n") - 1)
-        low = F.floor(at)
-        return F.struct(F.lit(float(p)).alias("p"), (at - low).alias("part"), low.between(start, end - 1).alias("low"),
-                        F.least(low + 1, F.col("_vp_n") - 1).between(start, end - 1).alias("high"))
-
-    met = F.filter(F.array(*map(place, probs)), lambda q: q["low"] | q["high"])
-    found = placed.select(*groups, "_vp_n", "_vp_v", F.inline(met)).groupBy(*groups, "p").agg(
+               .groupBy(*groups, "_vp_v").agg(F.count(F.lit(1)).alias("_vp_c"))
+               .withColumns({"_vp_key": _group_key(groups), "_vp_bin": _bin("_vp_v")}))
+    whole = Window.partitionBy("_vp_key")
+    bins = counted.groupBy("_vp_key", "_vp_bin").agg(F.sum("_vp_c").alias("_vp_size")).withColumns({
+        "_vp_before": F.coalesce(F.sum("_vp_size").over(
+            whole.orderBy("_vp_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_vp_n": F.sum("_vp_size").over(whole)})
+
+    def met(start: Column, size: Column) -> Column:
+        """The quantiles between whose two neighbours one lies among ``size`` rows from ``start``."""
+        def place(p: float) -> Column:
+            at = F.lit(float(p)) * (F.col("_vp_n") - 1)
+            low = F.floor(at)
+            return F.struct(F.lit(float(p)).alias("p"), (at - low).alias("part"), low.between(start, start + size - 1).alias("low"),
+                            F.least(low + 1, F.col("_vp_n") - 1).between(start, start + size - 1).alias("high"))
+        return F.filter(F.array(*map(place, probs)), lambda q: q["low"] | q["high"])
+
+    needed = bins.where(F.size(met(F.col("_vp_before"), F.col("_vp_size"))) > 0).drop("_vp_size")
+    upto = F.sum("_vp_c").over(Window.partitionBy("_vp_key", "_vp_bin").orderBy("_vp_v"))
+    placed = counted.join(needed, ["_vp_key", "_vp_bin"]).withColumn("_vp_start", F.col("_vp_before") + upto - F.col("_vp_c"))
+    found = placed.select(*groups, "_vp_n", "_vp_v", F.inline(met(F.col("_vp_start"), F.col("_vp_c")))).groupBy(*groups, "p").agg(
         F.max("_vp_n").alias("n"), F.max("part").alias("_vp_part"),
         F.max(F.when(F.col("low"), F.col("_vp_v"))).alias("_vp_low"),
         F.max(F.when(F.col("high"), F.col("_vp_v"))).alias("_vp_high"))
@@ -151,10 +163,10 @@ def exact_quantiles(long_df: DataFrame, groups: Sequence[str], value: str,
 
 
 def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                         groups: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """``exact_quantiles`` of several columns at once, through one long sort.
+                         groups: Sequence[str] = ()) -> DataFrame:
+    """``exact_quantiles`` of several columns at once.
     Returns ``groups + [column, p, n, value]``."""
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("_vp_x")) for c in columns]))
     long_df = df.select(*groups, stack.alias("_vp_s")).select(*groups, "_vp_s.column", "_vp_s._vp_x")
-    return exact_quantiles(long_df, [*groups, "column"], "_vp_x", probs, partitions)
+    return exact_quantiles(long_df, [*groups, "column"], "_vp_x", probs)
