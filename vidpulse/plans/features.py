@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import features as FX
+from vidpulse.functions.ids import trim_ws
 from vidpulse.functions.numeric import safe_div
 from vidpulse.functions.text import code_points
 from vidpulse.functions.times import DEFAULT_AS_OF, age_days, calendar_parts, epoch_of_iso, upload_epoch
@@ -23,6 +24,8 @@ from vidpulse.plans.sqlparts import (
     with_ctes,
 )
 from vidpulse.plans.sqlparts import UPLOAD_EPOCH_SQL as _UPLOAD_EPOCH
+from vidpulse.session import saved
+from vidpulse.sources.shards import append_missing, sink_exists
 from vidpulse.sources.tables import load_table
 
 
@@ -288,12 +291,29 @@ SELECT channel_id, count(*) AS videos, sum(view_count) AS views, sum(likes) AS l
 FROM vf GROUP BY channel_id"""
 
 
+#: Most ids of pending videos that are sent to all tasks to filter comments. With more
+#: of them most comments count, and summing these up first moves fewer rows.
+PENDING_IDS = 500_000
+
+
+def pending_inputs(videos: DataFrame, comments: DataFrame, done: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of videos that ``done`` lacks, and their comments. Beyond ``PENDING_IDS``
+    pending videos all comments are returned."""
+    pending = saved(current_videos(videos, ["video_id"]).join(done, "video_id", "left_anti"), "pending-videos")
+    own = videos.withColumn("video_id", trim_ws("video_id")).join(pending, "video_id", "left_semi")
+    if pending.count() > PENDING_IDS:
+        return own, comments
+    return own, comments.withColumn("video_id", trim_ws("video_id")).join(F.broadcast(pending), "video_id", "left_semi")
+
+
 def resume_video_features(spark: SparkSession, root: str, sink: str) -> DataFrame:
-    """Extend the feature table at ``sink`` with only the videos it lacks.
-    Rows already there are never rewritten; a re-run, or a run after a stop,
+    """Extend the feature table at ``sink`` with only the videos it lacks, and compute
+    only these. Rows already there are never rewritten; a re-run, or a run after a stop,
     adds nothing twice. Returns the sink."""
-    from vidpulse.sources.shards import append_missing
-    append_missing(spark, build_video_features(spark, root), sink, "video_id")
+    videos, comments = _tables(spark, root, "videos", "comments")
+    if sink_exists(spark, sink):
+        videos, comments = pending_inputs(videos, comments, spark.read.parquet(sink).select("video_id"))
+    append_missing(spark, feat.video_features(videos, comments), sink, "video_id")
     return spark.read.parquet(sink)
 
 

@@ -87,7 +87,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
         writer.parquet(path)
 
 
-def _sink_exists(spark: SparkSession, path: str) -> bool:
+def sink_exists(spark: SparkSession, path: str) -> bool:
     from vidpulse.sources import fs
     return any(n.endswith(".parquet") for n in fs.list_names(spark, path))
 
@@ -101,7 +101,7 @@ def append_missing(spark: SparkSession, rows: DataFrame, sink: str, key: str) ->
     beside the sink before the append, so a stopped run leaves at most whole
     files that the next run's anti-join then skips. Returns rows appended.
     """
-    if _sink_exists(spark, sink):
+    if sink_exists(spark, sink):
         done = spark.read.parquet(sink).select(key).distinct()
         pending = rows.join(done, key, "left_anti")
     else:
@@ -111,7 +111,7 @@ def append_missing(spark: SparkSession, rows: DataFrame, sink: str, key: str) ->
     pending.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     count = staged.count()
-    if count or not _sink_exists(spark, sink):
+    if count or not sink_exists(spark, sink):
         staged.write.mode("append").parquet(sink)
     fs.delete_own(spark, staging)  # made above in this run
     return count
