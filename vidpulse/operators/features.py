@@ -48,7 +48,11 @@ def sentiment_by_video(clean: DataFrame, key: str = "video_id") -> DataFrame:
 def attach_sentiment(videos: DataFrame, sentiment: DataFrame, neutral: bool = True) -> DataFrame:
     """Left join of per-video sentiment; videos without comments get neutral
     scores, size 0 and no_comments 1 (or null scores when ``neutral`` is False)."""
-    joined = videos.join(sentiment, "video_id", "left")
+    return with_neutral_scores(videos.join(sentiment, "video_id", "left"), neutral)
+
+
+def with_neutral_scores(joined: DataFrame, neutral: bool = True) -> DataFrame:
+    """Fill the sentiment columns of rows whose ``comment_sample_size`` is null."""
     has = F.col("comment_sample_size").isNotNull()
     out = joined.withColumn("no_comments", F.when(has, 0).otherwise(1).cast("int"))
     for s, default in NO_COMMENT_SCORES.items():
