@@ -280,17 +280,6 @@ def fit_approval_classifier(spark: SparkSession, root: str, rounds: int = 100, d
     return scored.select("video_id", F.col("prediction").cast("int").alias("predicted_class"), probs.alias("probs"))
 
 
-def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
-    """Feed-forward ReLU network (64, 32) on imputed, standardised features,
-    trained data-parallel with early stopping on validation loss."""
-    from vidpulse.operators.neural import fit_mlp as train_mlp
-    s = with_chronological_split(spark, root)
-    std = PP.fit_standardizer(split_rows(s, "train"), LINEAR_FEATURES)
-    z = PP.standardized_exprs(std)
-    model, _ = train_mlp(split_rows(s, "train"), split_rows(s, "validation"), z, TARGET)
-    return model.predict(split_rows(s, "validation", "test"), ["video_id", "split"])
-
-
 def shapley_importance(spark: SparkSession, root: str) -> DataFrame:
     """Exact Shapley attributions of the baseline boosted model for every test
     row; the per-row table is written beside the saved model and the mean
