@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-from vidpulse.llm.components import components
+from vidpulse.llm.components import _stars, components
 from vidpulse.llm.fingerprint_links import fingerprint_links, near_duplicates, simhash
 
 
@@ -59,3 +59,11 @@ def test_components_of_paths_and_stars(spark):
     links = [(i + 1, i) for i in range(100, 160)] + [(500, i) for i in range(200, 240)] + [(900, 800)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {i: 100 for i in range(101, 161)} | {i: 200 for i in [*range(201, 240), 500]} | {900: 800}
+
+
+def test_no_join_broadcasts_a_table_that_grows(spark, docs):
+    prints = spark.createDataFrame([(1,), (2,)], "print bigint")
+    links = spark.createDataFrame([(2, 1)], "a bigint, b bigint")
+    for found in (fingerprint_links(prints), _stars(links), near_duplicates(docs)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

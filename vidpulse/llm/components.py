@@ -10,12 +10,13 @@ from vidpulse.llm.storage import written
 
 def _stars(links: DataFrame) -> DataFrame:
     """One step: tie each node's larger neighbours to its smallest neighbour, then
-    its smaller neighbours and itself to the smallest of them."""
+    its smaller neighbours and itself to the smallest of them. Both tables of a join
+    grow with the links, so none is broadcast."""
     both = links.union(links.select("b", "a")).toDF("u", "v")
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    links = both.join(least, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    links = both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    tied = links.join(least, "a").where("b > m").select("b", "m")
+    tied = links.join(least.hint("merge"), "a").where("b > m").select("b", "m")
     return tied.union(least.select("a", "m")).toDF("a", "b").distinct()
 
 

@@ -88,7 +88,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     homes = halves.select("half", home.alias("anchor"), F.col("print").alias("b"))
     differ = F.col("a").bitwiseXOR(F.col("b"))
     apart = F.bit_count(differ.bitwiseAND(F.lit((1 << HALF) - 1)))
-    pairs = copies.join(homes, ["half", "anchor"]).where(
+    pairs = copies.join(homes.hint("merge"), ["half", "anchor"]).where(
         (F.col("a") > F.col("b")) & (F.bit_count(differ) <= distance) & ((F.col("half") == 0) == (apart <= near)))
     return pairs.select("a", "b")
 
@@ -101,12 +101,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, key: s
     Documents are linked if their fingerprints differ in ``distance`` bits or fewer.
     Equal fingerprints are one node, so copies cost no pairs. Null and empty texts
     have fingerprint 0 and are linked like any others; repeated rows each give a row.
+    All tables here grow with the documents, so joins sort both sides: a broadcast
+    table would have to fit in the memory of Spark's driver.
     """
     rows = written(docs.select(F.col(key).alias("key"), fingerprint(text, shingle).alias("print")), "fingerprints")
     groups = written(rows.groupBy("print").agg(F.min("key").alias("first")), "fingerprint-groups")
     tied = components(fingerprint_links(groups.select("print"), distance))
-    rooted = groups.join(tied.withColumnRenamed("node", "print"), "print", "left").select(
+    rooted = groups.join(tied.withColumnRenamed("node", "print").hint("merge"), "print", "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")).hint("merge"), "root")
     named = written(named.select("print", "component_id"), "fingerprint-components")
-    return rows.join(named, "print").select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id")
+    found = rows.join(named.hint("merge"), "print")
+    return found.select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id")
