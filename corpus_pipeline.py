@@ -52,7 +52,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     found = near_duplicates(rows.select(place.alias("place"), "text"), shingle=3, distance=2, key="place")
     chosen = found.where("place.row = component_id.row").select("place.row")
-    return _restored(rows.join(chosen, "row", "left_semi"), docs.columns)
+    return _restored(rows.join(chosen.hint("merge"), "row", "left_semi"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
