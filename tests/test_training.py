@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from vidpulse.operators import trees
 from vidpulse.operators.bundle import load_bundle
 from vidpulse.operators.evaluate import regression_metrics
 from vidpulse.operators.linear import LinearModel
@@ -49,3 +50,13 @@ def test_classifier_is_no_worse_than_the_most_common_class(spark, root):
     odd = found.where("size(probs) != 5 OR abs(aggregate(probs, 0D, (a, p) -> a + p) - 1) > 1e-9 "
                       "OR probs[predicted_class] < array_max(probs)")
     assert odd.count() == 0
+
+
+def test_boosted_fits_have_no_more_tasks_than_cores_unless_these_are_full(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    data = spark.range(1000).selectExpr("cast(id as double) as y").repartition(50)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 20)
+    assert trees.boosting_rows(data, "y")[0].rdd.getNumPartitions() == cores
+    monkeypatch.setattr(trees, "MOST_ROWS_PER_TASK", 500 // cores)
+    assert trees.boosting_rows(data, "y")[0].rdd.getNumPartitions() == 2 * cores
+    assert trees.boosting_rows(data.limit(0), "y")[0].rdd.getNumPartitions() <= 1
