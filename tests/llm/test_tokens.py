@@ -2,14 +2,16 @@
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vidpulse.llm.packing import pack_sequences, retrieval_order, sequence_starts
+from vidpulse.llm.packing import WORDS_AT_ONCE, DroppedSpaceTable, pack_sequences, retrieval_order, sequence_starts
 from vidpulse.llm.piece_encoding import encode_and_decode
 from vidpulse.llm.token_counts import count_tokens
-from vidpulse.llm.words import tokenizer_file
+from vidpulse.llm.words import SLICE, text_blocks, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +110,32 @@ def test_copies_lie_together(spark):
 def test_sequence_starts():
     assert sequence_starts(4096 + 5, 4096).tolist() == [0, 4096, 4100, 4101]
     assert sequence_starts(0, 4096).tolist() == [0]
+
+
+def test_large_inputs_are_handled_in_small_parts():
+    class Tokenizer:
+        largest = 0
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.largest = max(self.largest, len(words))
+            return [SimpleNamespace(ids=[len(w)]) for w in words]
+
+    class Batch:
+        largest = 0
+        num_rows = 3 * SLICE + 1
+
+        def slice(self, start, length):
+            Batch.largest = max(Batch.largest, length)
+            rows = range(start, min(start + length, self.num_rows))
+            return pa.record_batch({"key": list(rows), "text": [str(i) for i in rows]})
+
+        def column(self, i):
+            raise AssertionError("the whole batch is read at once")
+
+    table = DroppedSpaceTable(b"")
+    table.tokenizer = Tokenizer()
+    words = ["a" * (i % 7) for i in range(2 * WORDS_AT_ONCE + 1)]
+    assert [np.frombuffer(v, np.uint32).tolist() for v in table.values_of(words)] == [[len(w)] for w in words]
+    assert table.tokenizer.largest == WORDS_AT_ONCE
+    blocks = list(text_blocks([Batch()], characters=1000))
+    assert [k for keys, _ in blocks for k in keys] == list(range(Batch.num_rows)) and Batch.largest == SLICE

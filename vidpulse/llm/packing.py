@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from vidpulse.llm.storage import written
-from vidpulse.llm.words import WordTable, text_blocks
+from vidpulse.llm.words import WordTable, return_free_memory, text_blocks
 
 K1, B = 1.2, 0.75  # the usual constants of BM25
 #: Terms in more than this share of the documents are stop words: they say little
@@ -24,6 +24,8 @@ K1, B = 1.2, 0.75  # the usual constants of BM25
 TELLING = 0.1
 #: Random orders of all terms by which documents are sorted.
 ORDERS = 4
+#: Words given to the tokenizer in one call, as its results are far larger than the ids.
+WORDS_AT_ONCE = 2000
 
 
 class DroppedSpaceTable(WordTable):
@@ -36,7 +38,9 @@ class DroppedSpaceTable(WordTable):
         return Tokenizer.from_str(self.model.decode())
 
     def values_of(self, words: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        groups = (words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+        return [array("I", x.ids).tobytes() for group in groups
+                for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def ids(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and the length of
@@ -161,6 +165,7 @@ def _coded(docs: DataFrame, tokenizer: bytes, end_id: int, known_words: int, cha
             bounds = np.append(0, 4 * np.cumsum(lengths)).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays([pa.array(keys, kind), packed], [key, "ids"])
+        return_free_memory()
 
     return docs.select(key, text).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, ids binary")
 
@@ -268,11 +273,12 @@ def pack_sequences(docs: DataFrame, tokenizer: bytes, end_id: int, window: int =
         return pa.RecordBatch.from_arrays(columns, names), first_sequence + len(cuts) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         sequence = TaskContext.get().partitionId() << 40
         for keys, packed in _token_blocks(batches, block_tokens):
             rows, sequence = pack(keys, packed, sequence)
             yield rows
-            pa.default_memory_pool().release_unused()
+            return_free_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     return _beside_alike(coded, end_id).select(key, "ids").mapInArrow(

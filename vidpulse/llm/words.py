@@ -6,10 +6,12 @@ space needs to see each distinct word only once.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: A run of spaces with the word behind it: the unit that SentencePiece never
@@ -18,6 +20,8 @@ MARKED_WORD = re.compile(" +[^ ]*")
 SPACE_MARKER = "▁"
 #: Characters of text that a task handles at once.
 BLOCK_CHARACTERS = 1_000_000
+#: Rows of an Arrow batch that are held as Python objects at once.
+SLICE = 500
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -31,8 +35,8 @@ def text_blocks(batches: Iterator, characters: int = BLOCK_CHARACTERS) -> Iterat
     """Keys and texts (null: empty) of Arrow batches with these two columns, in
     blocks of about so many ``characters``; a longer text is a block by itself."""
     keys, texts, held = [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+    for part in (batch.slice(i, SLICE) for batch in batches for i in range(0, batch.num_rows, SLICE)):
+        for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
             keys.append(key)
             texts.append(text or "")
             held += len(texts[-1])
@@ -43,6 +47,18 @@ def text_blocks(batches: Iterator, characters: int = BLOCK_CHARACTERS) -> Iterat
         yield keys, texts
 
 
+def return_free_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    A Python worker lives on from step to step, and its allocators keep what earlier
+    steps have freed, which counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 class WordTable(dict):
     """What a tokenizer gives for each word, computed for many words at once.
 
