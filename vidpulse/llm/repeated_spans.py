@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.llm.sampling import BASE, BYTE_VALUES, RollingHash, mixed, sampled_runs
 from vidpulse.llm.storage import free_shuffles, written
-from vidpulse.llm.words import text_blocks
+from vidpulse.llm.words import return_free_memory, text_blocks
 
 
 def _first_places(hashes: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +37,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
     a third of the documents hold sends one row per block of text to its task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         for keys, texts in text_blocks(batches):
             parts = [t.encode() for t in texts]
             lengths = np.array([len(p) for p in parts])
@@ -70,6 +71,7 @@ def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         for batch in batches:
             if not batch.num_rows:
                 continue
